@@ -342,3 +342,28 @@ def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Movies with at least 1% of the raw rows that name a movie."""
     return sketches.heavy_movies(read_ratings(spark, folder), 0.01)
+
+
+# Preferences ----------------------------------------------------------------------------
+
+# Start of the held-out year: 2024-01-01 00:00:00 UTC in epoch seconds.
+HELD_OUT_FROM = 1704067200
+
+
+def _linked(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.drop_orphans(_clean(spark, folder), _movies(spark, folder))
+
+
+def predict_held_out_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted ratings of the last year from a model fitted on the earlier years."""
+    from reelstat.operators.preferences import predict_held_out
+
+    return predict_held_out(_linked(spark, folder), HELD_OUT_FROM)
+
+
+def recommend_movies_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unrated catalogue movies per user, by the fitted movie preference score."""
+    from reelstat.operators.preferences import fit_biases, recommend_unseen
+
+    linked = _linked(spark, folder)
+    return recommend_unseen(linked, _movies(spark, folder), fit_biases(linked), 10)

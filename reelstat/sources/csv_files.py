@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from reelstat.config import MOVIES_CSV_HEADER, MOVIES_SCHEMA, NO_GENRES
 
+# Read-side stand-in for a quoted empty field, so that it stays apart from null.
+_EMPTY_MARK = "\u0000"
+
 _CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -42,14 +45,23 @@ def read_catalogue_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE")
     parse mode: ``PERMISSIVE`` turns unreadable fields into nulls.
     """
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in MOVIES_SCHEMA.fields])
-    return (
+    raw = (
         spark.read.schema(schema)
-        .options(**{**_CSV_OPTIONS, "emptyValue": ""})
+        .options(**{**_CSV_OPTIONS, "emptyValue": _EMPTY_MARK})
         .option("multiLine", "true")
         .option("mode", mode)
         .option("enforceSchema", "true")
         .csv(path)
     )
+    # An unquoted empty field reads as null; a quoted one reads as the marker, then as "".
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def catalogue_issues(movies: DataFrame, sentinel: str = NO_GENRES) -> DataFrame:
