@@ -73,7 +73,8 @@ def _prepared(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed(fields: Column) -> list[Column]:
+def typed_fields(fields: Column) -> list[Column]:
+    """The four typed columns bound by position from cleaned fields."""
     return [
         parse_whole(F.get(fields, 0)).alias("user_id"),
         parse_whole(F.get(fields, 1)).alias("movie_id"),
@@ -103,7 +104,7 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     """
     p = _prepared(lines)
     kept = p.where((F.col("line_no") != 1) & ~is_blank(F.col("_text")) & ~is_header(F.col("_text")))
-    return kept.select("file_name", "line_no", *_typed(F.col("_fields")))
+    return kept.select("file_name", "line_no", *typed_fields(F.col("_fields")))
 
 
 def reject_reason(text: Column, fields: Column) -> Column:
@@ -139,7 +140,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def ingest_lines(lines: DataFrame) -> DataFrame:
     """Strict ingest: typed rows of the good lines only."""
     good = classify_lines(lines).where(F.col("line_class") == "good")
-    return good.select("file_name", "line_no", *_typed(F.col("_fields")))
+    return good.select("file_name", "line_no", *typed_fields(F.col("_fields")))
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
