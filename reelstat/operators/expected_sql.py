@@ -210,3 +210,16 @@ SELECT *, CAST(floor(epoch_us(ingested_at) / 1000000) AS BIGINT) - rated_at AS l
 FROM ratings
 WHERE rated_at IS NOT NULL AND CAST(floor(epoch_us(ingested_at) / 1000000) AS BIGINT) - rated_at > 604800
 """
+
+ORPHAN_ALERTS = f"""
+SELECT user_id, movie_id, rating, rated_at, ingested_at FROM ratings
+WHERE {_COMPLETE} AND movie_id NOT IN (SELECT movie_id FROM movies)
+"""
+
+DAILY_COUNTS = f"""
+SELECT {_DATE} AS rating_date, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users
+FROM (SELECT DISTINCT * FROM ratings
+      WHERE {_COMPLETE} AND rated_at IS NOT NULL AND rating BETWEEN 0.5 AND 5.0)
+GROUP BY 1
+"""
+
