@@ -62,14 +62,19 @@ def parse_decimal(field: Column) -> Column:
 
 
 def _prepared(lines: DataFrame) -> DataFrame:
+    """Lines with their text and fields, each computed once per line.
+
+    The fields come out of a one-element generator: Catalyst does not push
+    filters through it, so a filter on the fields never re-splits the line.
+    """
     text = strip_cr(F.col("line"))
+    parsed = F.struct(text.alias("_text"), split_fields(text).alias("_fields"))
     return lines.select(
         "file_name",
         F.col("line_no").cast("bigint").alias("line_no"),
         "line",
         "received_at",
-        text.alias("_text"),
-        split_fields(text).alias("_fields"),
+        F.inline(F.array(parsed)),
     )
 
 
