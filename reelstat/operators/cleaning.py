@@ -75,14 +75,16 @@ def latest_per_pair(df: DataFrame, keys: Sequence[str] = PAIR_KEY) -> DataFrame:
     final one after it.  Identical rows tie and any one of them survives.
     """
     columns = df.columns
-    rest = [c for c in columns if c not in keys]
+    order = winner_order(columns)
+    in_order = ["rated_at", "rating"]
+    rest = [c for c in columns if c not in keys and c not in in_order]
     best = F.max(
-        F.struct(
-            F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(winner_order(columns))]).alias("k"),
-            F.struct(*rest).alias("v"),
-        )
+        F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(order)], *[F.col(c).alias(c) for c in rest])
     ).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.v.{c}").alias(c) for c in rest]).select(*columns)
+    picked = {"rated_at": F.col("_best._k0"), "rating": F.col("_best._k1")}
+    return df.groupBy(*keys).agg(best).select(
+        *[F.col(c) if c in keys else picked[c].alias(c) if c in picked else F.col(f"_best.{c}").alias(c) for c in columns]
+    )
 
 
 def deduplicate(df: DataFrame, keys: Sequence[str] = PAIR_KEY) -> DataFrame:
@@ -91,8 +93,12 @@ def deduplicate(df: DataFrame, keys: Sequence[str] = PAIR_KEY) -> DataFrame:
 
 
 def clean_ratings(df: DataFrame, rules: CleaningRules = _DEFAULT) -> DataFrame:
-    """The silver rows: calendar columns, completeness, latest per pair, valid range."""
-    return keep_in_range(deduplicate(with_calendar(df)), rules)
+    """The silver rows: calendar columns, completeness, latest per pair, valid range.
+
+    The calendar columns depend on each row alone, so they are derived after
+    deduplication: the same rows result, and the shuffle carries two fewer columns.
+    """
+    return keep_in_range(with_calendar(deduplicate(df)), rules)
 
 
 STEPS = ["raw", "complete", "deduplicated", "in_range"]
