@@ -47,10 +47,10 @@ def observed_cleaning(df: DataFrame, rules: CleaningRules = _DEFAULT) -> tuple[D
     """The cleaning chain with a row counter after each rule, filled in when an action runs."""
     names = STEPS
     obs = [Observation(f"cleaning_{n}") for n in names]
-    raw = with_calendar(df).observe(obs[0], F.count(F.lit(1)).alias("n"))
+    raw = df.observe(obs[0], F.count(F.lit(1)).alias("n"))
     complete = drop_incomplete(raw).observe(obs[1], F.count(F.lit(1)).alias("n"))
     deduped = latest_per_pair(complete).observe(obs[2], F.count(F.lit(1)).alias("n"))
-    clean = keep_in_range(deduped, rules).observe(obs[3], F.count(F.lit(1)).alias("n"))
+    clean = keep_in_range(with_calendar(deduped), rules).observe(obs[3], F.count(F.lit(1)).alias("n"))
     return clean, obs
 
 
