@@ -73,3 +73,32 @@ def catalogue_issues(movies: DataFrame, sentinel: str = NO_GENRES) -> DataFrame:
         .when(genres.isNull() | (genres == F.lit(sentinel)), F.lit("no_genres"))
     )
     return movies.select("movie_id", "title", "genres", issue.alias("issue"))
+
+
+RATINGS_CSV_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("movie_id", T.LongType()),
+        T.StructField("rating", T.DoubleType()),
+        T.StructField("rated_at", T.LongType()),
+    ]
+)
+
+
+def read_ratings_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
+    """Read rating CSV files (header ``userId,movieId,rating,timestamp``) with a fixed schema.
+
+    Columns bind by position; spaces around fields are ignored; in the default
+    ``PERMISSIVE`` mode an unreadable field becomes null and fields after the
+    fourth are ignored.  Use this reader for files on storage; the line-based
+    parser in :mod:`reelstat.sources.csv_lines` serves uploads kept as lines.
+    """
+    return (
+        spark.read.schema(RATINGS_CSV_SCHEMA)
+        .option("header", "true")
+        .option("enforceSchema", "true")
+        .option("ignoreLeadingWhiteSpace", "true")
+        .option("ignoreTrailingWhiteSpace", "true")
+        .option("mode", mode)
+        .csv(path)
+    )
