@@ -101,3 +101,19 @@ def test_half_up_mean(spark):
     df = ranking.rated_movies(spark.createDataFrame(rows, RATINGS_SCHEMA))
     assert df.first().avg_rating == 1.03
     assert df.select(F.col("avg_rating")).dtypes == [("avg_rating", "double")]
+
+
+def test_results_do_not_depend_on_adaptive_execution(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+
+    def run():
+        gold = ranking.gold_tables(clean_ratings(read_ratings(spark, folder)), read_movies(spark, folder))
+        return {name: sorted(map(tuple, df.collect())) for name, df in gold.items()}
+
+    with_aqe = run()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        without_aqe = run()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert with_aqe == without_aqe
