@@ -145,23 +145,37 @@ def recommend_unseen(rated: DataFrame, movies: DataFrame, model: BiasModel, k: i
     of movies (best ``b_i`` first, then lowest id) and differs only by what they
     have already rated.  A user's ``j``-th unrated position is at most ``k``
     or within ``k`` places after one of their rated positions, so the candidates
-    are positions ``1..k`` plus the ``k`` positions after each rated movie: ten
-    rows per rating, with no pair of user and movie enumerated beyond that.
+    are positions ``1..k`` plus the ``k`` positions after each rated movie
+    that lies within the user's bound ``k + n``; no pair of user and movie is
+    enumerated beyond that.
     """
     catalogue = movies.select("movie_id").distinct().join(model.movie_bias, "movie_id", "left")
     scored = catalogue.withColumn("score", F.coalesce(F.col("b_i"), F.lit(0.0)))
     ranked = global_positions(scored, [F.col("score").desc(), F.col("movie_id").asc()])
     n_movies = ranked.select(F.max("position")).scalar()
     seen = rated.select("user_id", "movie_id").distinct().join(ranked.select("movie_id", "position"), "movie_id")
-    seen_positions = seen.select("user_id", "position")
+    # A user with n rated movies has their k-th unrated position at or before k + n,
+    # so rated positions past that bound can never matter and are dropped here.
+    counts = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_user = (
+        rated.select("user_id").distinct()
+        .join(counts, "user_id", "left")
+        .select("user_id", (F.coalesce(F.col("_n"), F.lit(0)) + k).alias("_bound"))
+    )
+    seen_positions = seen.join(per_user, "user_id").where(F.col("position") <= F.col("_bound")).select(
+        "user_id", "position", "_bound"
+    )
     offsets = F.sequence(F.lit(1).cast("long"), F.lit(k).cast("long"))
-    after_seen = seen_positions.select("user_id", F.explode(F.transform(offsets, lambda d: F.col("position") + d)).alias("position"))
-    head = rated.select("user_id").distinct().select("user_id", F.explode(offsets).alias("position"))
+    after_seen = seen_positions.select(
+        "user_id", "_bound", F.explode(F.transform(offsets, lambda d: F.col("position") + d)).alias("position")
+    )
+    head = per_user.select("user_id", "_bound", F.explode(offsets).alias("position"))
     candidates = (
         head.unionByName(after_seen)
-        .where(F.col("position") <= n_movies)
+        .where((F.col("position") <= n_movies) & (F.col("position") <= F.col("_bound")))
+        .select("user_id", "position")
         .distinct()
-        .join(seen_positions, ["user_id", "position"], "left_anti")
+        .join(seen_positions.select("user_id", "position"), ["user_id", "position"], "left_anti")
     )
     top = top_n_per_group(candidates, ["user_id"], [F.col("position").asc()], k, "rec_rank")
     return top.join(ranked, "position").select(
