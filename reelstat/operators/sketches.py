@@ -5,7 +5,9 @@ Distinct counts use Spark's HyperLogLog++ at a relative standard deviation of
 values the sketch counts almost exactly.  Quantiles use Spark's
 Greenwald-Khanna summaries, whose rank error is ``1 / accuracy`` of the group
 size.  Both sketches merge across tasks, so each group is reduced before the
-shuffle and no group is ever gathered in one place.
+shuffle and no group is ever gathered in one place.  Heavy hitters use a
+Misra-Gries summary kept per task in pandas over Arrow batches, as Spark has no
+built-in for it; the summaries, a few thousand rows per task, are summed.
 """
 
 from __future__ import annotations
@@ -56,15 +58,57 @@ def approx_quantiles(clean: DataFrame, probabilities: Sequence[float] = DECILES)
     ).select(F.col("z.q").alias("q"), F.col("z.value_est").alias("value_est"))
 
 
-def heavy_movies(ratings: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Movies with at least ``min_share`` of the rows that name a movie: ``n_rows_est``.
+HEAVY_COUNTERS = 2000
+
 
-    Counts are exact: each task keeps one counter per movie it sees (Spark's
-    partial aggregation, which spills to disk past its memory budget), so the
-    shuffle carries counters rather than rows and a hot movie costs one row per
-    task.  The total comes from the same counters.
+def _misra_gries(column: str, counters: int):
+    """Per task: a Misra-Gries summary of ``column`` with at most ``counters`` counters.
+
+    Each Arrow batch is counted exactly and merged into the running summary;
+    whenever the summary exceeds ``counters`` entries, the ``counters + 1``-th
+    largest count is subtracted from all and non-positive entries are dropped.
+    Every subtraction removes at least ``counters + 1`` times its size from the
+    total, so no count falls short by more than ``rows / (counters + 1)``.
+    A final row with a null key carries the task's row count.
+    """
+    import pandas as pd
+
+    def run(batches):
+        summary = pd.Series(dtype="int64")
+        rows = 0
+        for pdf in batches:
+            values = pdf[column]
+            rows += len(values)
+            merged = summary.add(values.value_counts(), fill_value=0)
+            if len(merged) > counters:
+                cut = merged.nlargest(counters + 1).iloc[-1]
+                merged = merged[merged > cut] - cut
+            summary = merged.astype("int64")
+        keys = pd.array(list(summary.index) + [None], dtype="Int64")
+        yield pd.DataFrame({column: keys, "n": pd.array(list(summary.values) + [rows], dtype="int64")})
+
+    return run
+
+
+def heavy_hitters(df: DataFrame, column: str, min_share: float, counters: int = HEAVY_COUNTERS) -> DataFrame:
+    """Values holding about ``min_share`` of non-null rows or more, with estimated counts.
+
+    Memory per task is bounded by the summary size plus one Arrow batch; the
+    summaries (at most ``counters`` rows per task) are summed per value.  An
+    estimate is never above the true count and at most ``rows / (counters + 1)``
+    below it, so with the default every value holding ``min_share`` is reported
+    and none holding less than ``min_share - 2 / counters``.
     """
-    keyed = ratings.where(F.col("movie_id").isNotNull())
-    per_movie = keyed.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_rows_est"))
-    total = per_movie.select(F.sum("n_rows_est")).scalar()
-    return per_movie.where(F.col("n_rows_est") >= F.lit(min_share) * total)
+    keyed = df.where(F.col(column).isNotNull()).select(column)
+    schema = f"{column} bigint, n bigint"
+    summaries = keyed.mapInPandas(_misra_gries(column, counters), schema)
+    total = summaries.where(F.col(column).isNull()).select(F.sum("n")).scalar()
+    estimates = summaries.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("n").alias("n_est"))
+    margin = F.lit(1.0 / (counters + 1))
+    return estimates.where(F.col("n_est") >= (F.lit(min_share) - margin) * total)
+
+
+def heavy_movies(ratings: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Movies with at least ``min_share`` of the rows that name a movie: ``movie_id``, ``n_rows_est``."""
+    found = heavy_hitters(ratings, "movie_id", min_share)
+    return found.select("movie_id", F.col("n_est").cast("bigint").alias("n_rows_est"))
