@@ -248,6 +248,11 @@ def rating_lines_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return csv_lines.file_summary(read_rating_lines(spark, folder))
 
 
+def rating_lines_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day of uploaded files: files, lines and their load outcome."""
+    return csv_lines.daily_quality(read_rating_lines(spark, folder))
+
+
 # Profiles and feed audits ---------------------------------------------------------------
 
 
@@ -286,6 +291,11 @@ def movie_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.movie_rating_trend(_clean(spark, folder), _movies(spark, folder))
 
 
+def genre_trend_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre and rating year: rated movies, clean ratings and their mean."""
+    return profiles.genre_trend_per_year(_clean(spark, folder), _movies(spark, folder))
+
+
 def genre_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct genre token of the catalogue with its row and occurrence counts."""
     return profiles.genre_token_profile(_movies(spark, folder))

@@ -223,3 +223,10 @@ FROM (SELECT DISTINCT * FROM ratings
 GROUP BY 1
 """
 
+
+GENRE_TREND_PER_YEAR = CLEAN_CTE + """
+SELECT g.genre, l.rating_year, count(DISTINCT l.movie_id) AS n_movies, count(*) AS n_ratings,
+       ((2 * sum(CAST(round(l.rating * 10000) AS BIGINT)) + 100 * count(*)) // (200 * count(*)))::DOUBLE / 100 AS avg_rating
+FROM linked l JOIN movie_genre g ON l.movie_id = g.movie_id
+WHERE l.rating_year IS NOT NULL GROUP BY g.genre, l.rating_year
+"""

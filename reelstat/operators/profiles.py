@@ -181,3 +181,32 @@ def genre_token_profile(movies: DataFrame) -> DataFrame:
     return per_row.groupBy(F.col("t.genre").alias("genre")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("t.n").cast("bigint").alias("n_occurrences")
     )
+
+
+def genre_trend_per_year(clean: DataFrame, movies: DataFrame, places: int = 2) -> DataFrame:
+    """Per genre and rating year (null years left out): rated movies, ratings and their mean.
+
+    Ratings are reduced to (count, exact sum) per movie and year before meeting
+    the movie's genres, so the join sees one row per movie and year.
+    """
+    per_movie_year = (
+        clean.where(F.col("rating_year").isNotNull())
+        .groupBy("movie_id", "rating_year")
+        .agg(F.count(F.lit(1)).alias("n"), exact_sum(F.col("rating")).alias("s"))
+    )
+    return (
+        per_movie_year.join(movie_genres(movies), "movie_id", "inner")
+        .groupBy("genre", "rating_year")
+        .agg(
+            F.count(F.lit(1)).alias("n_movies"),
+            F.sum("n").cast("bigint").alias("n_ratings"),
+            F.sum("s").alias("_sum"),
+        )
+        .select(
+            "genre",
+            "rating_year",
+            "n_movies",
+            "n_ratings",
+            mean_half_up(F.col("_sum"), F.col("n_ratings"), places).alias("avg_rating"),
+        )
+    )

@@ -44,6 +44,7 @@ CASES = {
     "user_genre_preferences": sql.USER_GENRE_PREFERENCES,
     "movie_rating_trend": sql.MOVIE_RATING_TREND,
     "genre_tokens": sql.GENRE_TOKENS,
+    "genre_trend_per_year": sql.GENRE_TREND_PER_YEAR,
     "skewed_movies": sql.SKEWED_MOVIES,
     "rerated_pairs": sql.RERATED_PAIRS,
     "redelivered_rows": sql.REDELIVERED_ROWS,

@@ -134,3 +134,15 @@ def test_edge_lines(spark):
     assert good[2].rating == 4.5
     scanned = {r.line_no for r in csv_lines.scan_lines(df).collect()}
     assert scanned == {2, 3, 4, 5, 6, 8, 10}
+
+
+def test_daily_quality_matches_file_summary(lines):
+    files = csv_lines.file_summary(lines).collect()
+    days = {}
+    for f in files:
+        d = f.received_at.astimezone(dt.timezone.utc).date() if f.received_at.tzinfo else f.received_at.date()
+        t = days.setdefault(d, [0, 0, 0, 0, 0])
+        for i, v in enumerate((1, f.n_lines, f.n_good, f.n_rejected, f.n_skipped)):
+            t[i] += v
+    got = {r.landing_date: [r.n_files, r.n_lines, r.n_good, r.n_rejected, r.n_skipped] for r in csv_lines.daily_quality(lines).collect()}
+    assert got == days
