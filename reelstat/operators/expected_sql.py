@@ -230,3 +230,26 @@ SELECT g.genre, l.rating_year, count(DISTINCT l.movie_id) AS n_movies, count(*)
 FROM linked l JOIN movie_genre g ON l.movie_id = g.movie_id
 WHERE l.rating_year IS NOT NULL GROUP BY g.genre, l.rating_year
 """
+
+CLEANING_REJECTS = f"""
+WITH ranked AS (
+  SELECT user_id, movie_id, rating, rated_at, ingested_at,
+         row_number() OVER (PARTITION BY user_id, movie_id
+                            ORDER BY rated_at DESC NULLS LAST, rating DESC, ingested_at ASC) AS rn
+  FROM ratings WHERE {_COMPLETE}
+)
+SELECT user_id, movie_id, rating, rated_at, ingested_at, 'incomplete' AS reason FROM ratings WHERE NOT ({_COMPLETE})
+UNION ALL
+SELECT user_id, movie_id, rating, rated_at, ingested_at,
+       CASE WHEN rn > 1 THEN 'duplicate' ELSE 'out_of_range' END
+FROM ranked WHERE rn > 1 OR NOT (rating BETWEEN 0.5 AND 5.0)
+"""
+
+CATALOGUE_AS_READ = "SELECT movie_id, title, genres FROM movies"
+
+CATALOGUE_ISSUES = """
+SELECT movie_id, title, genres,
+       CASE WHEN title IS NULL OR trim(title, ' ') = '' THEN 'no_title'
+            WHEN genres IS NULL OR genres = '(no genres listed)' THEN 'no_genres' END AS issue
+FROM movies
+"""

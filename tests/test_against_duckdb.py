@@ -16,6 +16,7 @@ CASES = {
     "rating_range_filter": sql.RATING_RANGE_FILTER,
     "clean_ratings": sql.CLEAN_RATINGS,
     "cleaning_funnel": sql.CLEANING_FUNNEL,
+    "cleaning_rejects": sql.CLEANING_REJECTS,
     "silver_round_trip": sql.CLEAN_RATINGS,
     "bronze_to_silver": sql.CLEAN_RATINGS,
     "ratings_per_year": sql.RATINGS_PER_YEAR,
