@@ -12,7 +12,7 @@ from reelstat.plans.gold import silver_to_gold
 from reelstat.plans.silver import bronze_to_silver
 from reelstat.plans.upsert import upsert_batch
 from reelstat.session import new_work_dir
-from reelstat.sources.parquet_io import read_silver, read_year, write_partitioned
+from reelstat.sources.parquet_io import read_silver, read_year
 from reelstat.sources.tables import read_movies, read_ratings
 from tests.conftest import data_root
 
