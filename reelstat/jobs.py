@@ -177,6 +177,16 @@ def top_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.gold_tables(_clean(spark, folder), _movies(spark, folder), RULES)["top_per_genre"]
 
 
+def weighted_top_rated(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue movies with at least 50 clean ratings and their vote-weighted mean."""
+    return ranking.weighted_top_rated(_clean(spark, folder), _movies(spark, folder), RULES)
+
+
+def release_year_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per release year read from titles: catalogue movies, rated movies, ratings and mean."""
+    return profiles.release_year_profile(_clean(spark, folder), _movies(spark, folder))
+
+
 def most_rated_top10(spark: SparkSession, folder: str) -> DataFrame:
     """The ten catalogue movies with the most clean ratings."""
     return profiles.most_rated(_clean(spark, folder), _movies(spark, folder), 10)

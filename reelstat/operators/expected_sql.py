@@ -253,3 +253,26 @@ SELECT movie_id, title, genres,
             WHEN genres IS NULL OR genres = '(no genres listed)' THEN 'no_genres' END AS issue
 FROM movies
 """
+
+WEIGHTED_TOP_RATED = CLEAN_CTE + f"""
+, per_movie AS (
+  SELECT movie_id, count(*) AS n, sum(CAST(round(rating * 10000) AS BIGINT)) AS s4, {_MEAN} AS avg_rating
+  FROM linked GROUP BY movie_id
+), totals AS (SELECT sum(s4) AS t4, sum(n) AS tn FROM per_movie)
+SELECT movie_id, n AS n_votes, avg_rating,
+       ((CAST(s4 AS HUGEINT) * tn + 50 * t4) * 200 + (n + 50) * tn * 10000) // ((n + 50) * tn * 20000) / 100.0
+         AS weighted_rating
+FROM per_movie, totals WHERE n >= 50
+"""
+
+RELEASE_YEAR_PROFILE = CLEAN_CTE + f"""
+, years AS (
+  SELECT DISTINCT movie_id, CAST(regexp_extract(title, '\\((\\d{{4}})\\)\\s*$', 1) AS INTEGER) AS release_year
+  FROM movies WHERE regexp_extract(title, '\\((\\d{{4}})\\)\\s*$', 1) <> ''
+), per_movie AS (
+  SELECT movie_id, count(*) AS n, sum(CAST(round(rating * 10000) AS BIGINT)) AS s4 FROM clean GROUP BY movie_id
+)
+SELECT release_year, count(*) AS n_movies, count(p.n) AS n_rated_movies, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS n_ratings,
+       CASE WHEN sum(p.n) > 0 THEN ((2 * sum(p.s4) + 100 * sum(p.n)) // (200 * sum(p.n)))::DOUBLE / 100 END AS avg_rating
+FROM years y LEFT JOIN per_movie p ON y.movie_id = p.movie_id GROUP BY release_year
+"""

@@ -83,9 +83,10 @@ def rerated_pairs(ratings: DataFrame) -> DataFrame:
 def skewed_movies(clean: DataFrame, share: float = 0.01) -> DataFrame:
     """Movies holding at least ``share`` of all clean ratings: ``n_ratings``, ``share``.
 
-    The total comes from a scalar subquery over the per-movie counts, which
-    Spark computes from the same shuffle output.
+    The per-movie counts (one row per movie) are checkpointed when this is
+    called, so the total and the shares read them without cleaning the feed
+    twice.
     """
-    per_movie = clean.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    per_movie = clean.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings")).checkpoint()
     total = per_movie.select(F.sum("n_ratings")).scalar()
     return per_movie.withColumn("share", F.col("n_ratings") / total).where(F.col("share") >= share)

@@ -210,3 +210,40 @@ def genre_trend_per_year(clean: DataFrame, movies: DataFrame, places: int = 2) -
             mean_half_up(F.col("_sum"), F.col("n_ratings"), places).alias("avg_rating"),
         )
     )
+
+
+# A title ending in a four-digit year in parentheses, spaces allowed after it.
+RELEASE_YEAR_PATTERN = r"\((\d{4})\)\s*$"
+
+
+def release_years(movies: DataFrame) -> DataFrame:
+    """Every catalogue row with ``release_year`` read from the end of its title (null if absent)."""
+    year = F.regexp_extract(F.col("title"), RELEASE_YEAR_PATTERN, 1)
+    return movies.select("movie_id", "title", F.when(year != "", year.cast("int")).alias("release_year"))
+
+
+def release_year_profile(clean: DataFrame, movies: DataFrame, places: int = 2) -> DataFrame:
+    """Per release year: catalogue movies, rated movies, clean ratings and their mean.
+
+    A movie counts once per release year among its catalogue rows; ratings are
+    reduced to (count, exact sum) per movie before meeting the years.
+    """
+    years = release_years(movies).where(F.col("release_year").isNotNull()).select("movie_id", "release_year").distinct()
+    per_movie = clean.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), exact_sum(F.col("rating")).alias("s"))
+    return (
+        years.join(per_movie, "movie_id", "left")
+        .groupBy("release_year")
+        .agg(
+            F.count(F.lit(1)).alias("n_movies"),
+            F.count("n").alias("n_rated_movies"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_ratings"),
+            F.sum("s").alias("_sum"),
+        )
+        .select(
+            "release_year",
+            "n_movies",
+            "n_rated_movies",
+            "n_ratings",
+            F.when(F.col("n_ratings") > 0, mean_half_up(F.col("_sum"), F.col("n_ratings"), places)).alias("avg_rating"),
+        )
+    )

@@ -109,3 +109,46 @@ def gold_tables(clean: DataFrame, movies: DataFrame, rules: RankingRules = _DEFA
         "top_rated_enriched": enriched,
         "top_per_genre": top_per_genre(explode_genres(enriched), rules),
     }
+
+
+def weighted_top_rated(clean: DataFrame, movies: DataFrame, rules: RankingRules = _DEFAULT) -> DataFrame:
+    """Best-rated catalogue movies ranked by a vote-weighted mean.
+
+    ``weighted_rating = (S + m * C) / (n + m)`` where ``S`` and ``n`` are the
+    movie's rating sum and count, ``m`` is ``min_votes`` and ``C`` the mean of
+    all linked ratings: a movie with few votes is pulled towards the overall
+    mean.  Computed exactly on integers (ratings in units of 1/10,000) and
+    rounded half up to two places.  Keeps movies with ``n >= min_votes``:
+    ``movie_id, n_votes, avg_rating, weighted_rating``.
+
+    The per-movie aggregate (one row per movie) is checkpointed when this is
+    called, so the overall mean and the ranking read it without cleaning the
+    feed twice.
+    """
+    scaled = F.round(F.col("rating") * 10_000).cast("decimal(38,0)")
+    per_movie = (
+        clean.groupBy("movie_id")
+        .agg(F.count(F.lit(1)).alias("n_votes"), F.sum(scaled).alias("s4"), exact_sum(F.col("rating")).alias("_sum"))
+        .join(catalogue_keys(movies), "movie_id", "left_semi")
+        .checkpoint()
+    )
+    totals = per_movie.select(
+        F.struct(F.sum("s4").alias("t4"), F.sum("n_votes").cast("decimal(38,0)").alias("tn")).alias("t")
+    ).scalar()
+    t4, tn = totals.getField("t4"), totals.getField("tn")
+    m = F.lit(rules.min_votes).cast("decimal(38,0)")
+    n = F.col("n_votes").cast("decimal(38,0)")
+    whole = "decimal(38,0)"
+    # floor(100 * (S + m C) / (n + m) + 1/2) with S = s4 / 10^4 and C = t4 / (10^4 tn).
+    numerator = ((F.col("s4") * tn + m * t4) * 200 + (n + m) * tn * 10_000).cast(whole)
+    denominator = ((n + m) * tn * 20_000).cast(whole)
+    return (
+        per_movie.where(F.col("n_votes") >= rules.min_votes)
+        .withColumns({"_num": numerator, "_den": denominator})
+        .select(
+            "movie_id",
+            "n_votes",
+            mean_half_up(F.col("_sum"), F.col("n_votes"), rules.places).alias("avg_rating"),
+            (F.expr("_num div _den") / 100).cast("double").alias("weighted_rating"),
+        )
+    )

@@ -94,14 +94,15 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, counters: int =
     """Values holding about ``min_share`` of non-null rows or more, with estimated counts.
 
     Memory per task is bounded by the summary size plus one Arrow batch; the
-    summaries (at most ``counters`` rows per task) are summed per value.  An
+    summaries (at most ``counters`` rows per task) are checkpointed when this
+    is called and summed per value.  An
     estimate is never above the true count and at most ``rows / (counters + 1)``
     below it, so with the default every value holding ``min_share`` is reported
     and none holding less than ``min_share - 2 / counters``.
     """
     keyed = df.where(F.col(column).isNotNull()).select(column)
     schema = f"{column} bigint, n bigint"
-    summaries = keyed.mapInPandas(_misra_gries(column, counters), schema)
+    summaries = keyed.mapInPandas(_misra_gries(column, counters), schema).checkpoint()
     total = summaries.where(F.col(column).isNull()).select(F.sum("n")).scalar()
     estimates = summaries.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("n").alias("n_est"))
     margin = F.lit(1.0 / (counters + 1))

@@ -36,6 +36,8 @@ CASES = {
     "top_per_genre": sql.TOP_PER_GENRE,
     "silver_to_gold": sql.TOP_PER_GENRE,
     "most_rated_top10": sql.MOST_RATED_TOP10,
+    "weighted_top_rated": sql.WEIGHTED_TOP_RATED,
+    "release_year_profile": sql.RELEASE_YEAR_PROFILE,
     "top_rated_per_year": sql.TOP_RATED_PER_YEAR,
     "user_activity": sql.USER_ACTIVITY,
     "rating_histogram": sql.RATING_HISTOGRAM,
