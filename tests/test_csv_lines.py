@@ -146,3 +146,33 @@ def test_daily_quality_matches_file_summary(lines):
             t[i] += v
     got = {r.landing_date: [r.n_files, r.n_lines, r.n_good, r.n_rejected, r.n_skipped] for r in csv_lines.daily_quality(lines).collect()}
     assert got == days
+
+
+def test_silver_from_all_sources(spark):
+    import duckdb
+    import pandas as pd
+
+    from reelstat import jobs
+    from reelstat.operators import expected_sql as sql
+    from tests.compare import rows_of_duck, rows_of_spark
+
+    folder = os.path.join(data_root(), "sf0.001")
+    lines = spark.read.parquet(os.path.join(folder, "rating_lines.parquet")).collect()
+    parsed = []
+    for r in lines:
+        text = r.line[:-1] if r.line.endswith("\r") else r.line
+        if r.line_no == 1 or text.strip(" ") == "" or text == HEADER:
+            continue
+        parsed.append((*typed(fields_of(text)), r.received_at))
+    files = pd.DataFrame(parsed, columns=["user_id", "movie_id", "rating", "rated_at", "ingested_at"]).astype(
+        {"user_id": "Int64", "movie_id": "Int64", "rated_at": "Int64", "rating": "float64"}
+    )
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("file_rows", files)
+    con.execute(
+        f"CREATE VIEW ratings AS SELECT user_id, movie_id, rating, rated_at, ingested_at::TIMESTAMPTZ AS ingested_at "
+        f"FROM read_parquet('{os.path.join(folder, 'ratings.parquet')}') "
+        f"UNION ALL SELECT user_id, movie_id, rating, rated_at, timezone('UTC', ingested_at) FROM file_rows"
+    )
+    assert rows_of_spark(jobs.silver_from_all_sources(spark, folder)) == rows_of_duck(con, sql.CLEAN_RATINGS)
