@@ -117,3 +117,16 @@ def test_results_do_not_depend_on_adaptive_execution(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert with_aqe == without_aqe
+
+
+def test_upsert_empties_a_year(spark):
+    # Made-up arrivals: the only 1970 row is replaced by a 2001 rating of the same pair.
+    root = new_work_dir(spark, "test-upsert-empty")
+    first = [(1, 1, 4.0, 1000, T0), (2, 2, 3.0, 1000000000, T0)]
+    second = [(1, 1, 2.5, 1000000000, T0)]
+    for i, rows in enumerate([first, second]):
+        upsert_batch(spark, spark.createDataFrame(rows, RATINGS_SCHEMA), f"{root}/silver", f"{root}/rejected", f"{root}/s{i}")
+    silver = read_silver(spark, f"{root}/silver")
+    got = {(r.user_id, r.movie_id): (r.rating, r.rating_year) for r in silver.collect()}
+    assert got == {(1, 1): (2.5, 2001), (2, 2): (3.0, 2001)}
+    assert sorted(d for d in os.listdir(local_path(f"{root}/silver")) if d.startswith("rating_year=")) == ["rating_year=2001"]
