@@ -174,3 +174,30 @@ def bronze_from_lines(lines: DataFrame) -> DataFrame:
     """
     kept = _prepared(lines).where((F.col("line_no") != 1) & ~is_blank(F.col("_text")) & ~is_header(F.col("_text")))
     return kept.select(*typed_fields(F.col("_fields")), F.col("received_at").alias("ingested_at"))
+
+
+def daily_quality(lines: DataFrame) -> DataFrame:
+    """Per UTC day on which files landed: files, lines, and good, rejected and skipped lines.
+
+    A file lands on the day of its least ``received_at``.  ``reject_share`` is
+    rejected lines over non-skipped lines (null when a day has none).
+    """
+    files = file_summary(lines)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+    return (
+        files.groupBy(day.alias("landing_date"))
+        .agg(
+            F.count(F.lit(1)).alias("n_files"),
+            F.sum("n_lines").cast("bigint").alias("n_lines"),
+            F.sum("n_good").cast("bigint").alias("n_good"),
+            F.sum("n_rejected").cast("bigint").alias("n_rejected"),
+            F.sum("n_skipped").cast("bigint").alias("n_skipped"),
+        )
+        .withColumn(
+            "reject_share",
+            F.when(
+                F.col("n_good") + F.col("n_rejected") > 0,
+                F.round(F.col("n_rejected") / (F.col("n_good") + F.col("n_rejected")), 6),
+            ),
+        )
+    )
