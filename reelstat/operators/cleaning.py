@@ -187,14 +187,32 @@ def cleaning_rejects(df: DataFrame, rules: CleaningRules = _DEFAULT) -> DataFram
             ).otherwise(F.array(F.struct(F.lit("duplicate").alias("reason"), F.col("_copies").alias("n"))))
         ).alias("_part"),
     ).where(F.col("_part.reason").isNotNull() & (F.col("_part.n") > 0))
-    rejected = exploded.select(
-        *columns,
-        F.col("_part.reason").alias("reason"),
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_part.n"))).alias("_copy"),
-    ).drop("_copy")
+    rejected = expand_counts(exploded.select(*columns, F.col("_part.reason").alias("reason"), F.col("_part.n").alias("_n")), "_n")
     return incomplete.select(*columns, "reason").unionByName(rejected)
 
 
+# Largest number of copies one task expands for one counted row.
+COPIES_PER_TASK = 1_000_000
+
+
+def expand_counts(df: DataFrame, count: str, chunk: int = COPIES_PER_TASK) -> DataFrame:
+    """Repeat each row ``count`` times, dropping the count column.
+
+    A row counted millions of times is first cut into chunks of at most
+    ``chunk`` copies, and the chunks are spread over tasks before they are
+    expanded, so no single task writes out a hot value alone.
+    """
+    n = F.col(count)
+    chunks = df.select(
+        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), ((n - 1) / chunk).cast("bigint"))).alias("_chunk")
+    ).withColumn("_size", F.least(F.lit(chunk).cast("bigint"), n - F.col("_chunk") * chunk))
+    spread = chunks.repartition("_chunk", *[c for c in df.columns if c != count])
+    return spread.select(
+        *[c for c in df.columns if c != count],
+        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_size"))).alias("_copy"),
+    ).drop("_copy")
+
+
 def _null_safe_struct_eq(left: Column, right: Column, fields: Sequence[str]) -> Column:
     """Field-wise equality where null equals null and NaN equals NaN."""
     cond = F.lit(True)

@@ -98,3 +98,17 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = sorted(map(tuple, cleaning.clean_ratings(df).drop("rating_date").collect()))
     b = sorted(map(tuple, cleaning.clean_ratings(df.repartition(7)).drop("rating_date").collect()))
     assert a == b
+
+
+def test_expand_counts_splits_hot_rows(spark):
+    from reelstat.operators.cleaning import expand_counts
+
+    df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 20)], "k string, n bigint")
+    assert Counter(r.k for r in expand_counts(df, "n", chunk=3).collect()) == {"a": 7, "b": 1, "c": 20}
+
+
+def test_dedup_reduces_before_the_shuffle(spark):
+    plan = cleaning.clean_ratings(feed(spark))._jdf.queryExecution().executedPlan().toString()
+    partial = plan.index("partial_max")
+    exchange = plan.rindex("Exchange hashpartitioning(user_id")
+    assert exchange < partial, "the partial aggregate must sit below (before) the shuffle"

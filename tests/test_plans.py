@@ -12,7 +12,7 @@ from reelstat.plans.gold import silver_to_gold
 from reelstat.plans.silver import bronze_to_silver
 from reelstat.plans.upsert import upsert_batch
 from reelstat.session import new_work_dir
-from reelstat.sources.parquet_io import read_silver, read_year
+from reelstat.sources.parquet_io import read_silver, read_year, write_partitioned
 from reelstat.sources.tables import read_movies, read_ratings
 from tests.conftest import data_root
 
@@ -130,3 +130,17 @@ def test_upsert_empties_a_year(spark):
     got = {(r.user_id, r.movie_id): (r.rating, r.rating_year) for r in silver.collect()}
     assert got == {(1, 1): (2.5, 2001), (2, 2): (3.0, 2001)}
     assert sorted(d for d in os.listdir(local_path(f"{root}/silver")) if d.startswith("rating_year=")) == ["rating_year=2001"]
+
+
+
+def test_silver_write_gathers_each_year(spark):
+    from reelstat.functions.calendar import with_calendar
+
+    # Made-up rows spread over eight tasks, two rating years.
+    rows = [(u, u, 4.0, 946771200 if u % 2 else 978307200, T0) for u in range(400)]
+    df = with_calendar(spark.createDataFrame(rows, RATINGS_SCHEMA).repartition(8))
+    path = f"{new_work_dir(spark, 'test-files')}/silver"
+    write_partitioned(df, path)
+    for year in ("rating_year=2000", "rating_year=2001"):
+        files = [f for f in os.listdir(os.path.join(local_path(path), year)) if f.endswith(".parquet")]
+        assert len(files) == 1
