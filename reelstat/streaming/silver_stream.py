@@ -24,7 +24,8 @@ from reelstat.functions.stats import RATING_DECIMAL, mean_half_up
 from reelstat.operators.cleaning import drop_incomplete, in_range, latest_per_pair
 from reelstat.operators.integrity import catalogue_keys
 from reelstat.operators.ranking import enrich, explode_genres, top_per_genre
-from reelstat.plans.upsert import replace_pairs, table_exists
+from reelstat.plans.upsert import read_staged, replace_pairs, table_exists
+from reelstat.plans.upsert import stage as stage_table
 from reelstat.sources.parquet_io import read_partitioned
 
 STATS_SCHEMA = T.StructType(
@@ -88,8 +89,8 @@ class SilverSink:
         spark, paths = self.spark, self.paths
         stage = paths.staging(batch_id)
         year = self.rules.partition_column
-        updates.write.mode("overwrite").partitionBy(year).parquet(f"{stage}/winners")
-        winners = read_partitioned(spark, f"{stage}/winners", SILVER_SCHEMA)
+        stage_table(updates, f"{stage}/winners")
+        winners = read_staged(spark, f"{stage}/winners")
         valid = in_range(self.rules)
         # Rows that this batch replaces, captured once before silver changes.
         if not table_exists(spark, f"{stage}/replaced"):
@@ -97,8 +98,8 @@ class SilverSink:
                 replaced = read_partitioned(spark, paths.silver, SILVER_SCHEMA).join(winners.select(*PAIR_KEY), PAIR_KEY, "left_semi")
             else:
                 replaced = winners.limit(0)
-            replaced.write.mode("overwrite").partitionBy(year).parquet(f"{stage}/replaced")
-        replaced = read_partitioned(spark, f"{stage}/replaced", SILVER_SCHEMA)
+            stage_table(replaced, f"{stage}/replaced")
+        replaced = read_staged(spark, f"{stage}/replaced")
         replace_pairs(spark, paths.silver, winners, valid, f"{stage}/silver", partition_column=year)
         replace_pairs(spark, paths.rejected, winners, ~valid, f"{stage}/rejected", partition_column=year)
         self._update_stats(_stats_delta(replaced, winners.where(valid)), batch_id, stage)
