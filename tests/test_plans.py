@@ -144,3 +144,16 @@ def test_silver_write_gathers_each_year(spark):
     for year in ("rating_year=2000", "rating_year=2001"):
         files = [f for f in os.listdir(os.path.join(local_path(path), year)) if f.endswith(".parquet")]
         assert len(files) == 1
+
+
+def test_results_do_not_depend_on_row_order(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    ratings = read_ratings(spark, folder)
+    shuffled = ratings.orderBy(F.rand(seed=11)).repartition(5)
+    movies = read_movies(spark, folder)
+
+    def gold(df):
+        tables = ranking.gold_tables(clean_ratings(df), movies)
+        return {name: sorted(map(tuple, t.collect())) for name, t in tables.items()}
+
+    assert gold(ratings) == gold(shuffled)
