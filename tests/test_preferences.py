@@ -43,3 +43,16 @@ def test_recommendations_equal_brute_force(spark):
         seen = {m for (uu, m, *_rest) in rows if uu == u}
         want = [m for m in order if m not in seen][:10]
         assert [m for _, m in sorted(got[u])] == want
+
+
+def test_factor_step_keeps_predictions_in_range(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    linked = jobs._linked(spark, folder)
+    train, test = P.split_by_time(linked, jobs.HELD_OUT_FROM)
+    model = P.fit_biases(train)
+    factors = P.fit_factors(train, model, rank=4, iterations=3)
+    with_factors = P.predict(test, model, factors)
+    without = P.predict(test, model)
+    low, high = with_factors.agg(F.min("prediction"), F.max("prediction")).first()
+    assert 0.5 <= low and high <= 5.0
+    assert with_factors.count() == without.count()
