@@ -19,7 +19,7 @@ from reelstat.plans.gold import silver_to_gold as _silver_to_gold
 from reelstat.plans.silver import bronze_to_silver as _bronze_to_silver
 from reelstat.session import new_work_dir
 from reelstat.sources import csv_lines
-from reelstat.sources.parquet_io import publish, read_published, read_silver, read_year, write_partitioned
+from reelstat.sources.parquet_io import read_silver, read_year, write_partitioned
 from reelstat.sources.tables import read_movies, read_rating_lines, read_ratings
 
 RULES = RankingRules()
@@ -208,20 +208,14 @@ def silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """The enriched gold table as published and read back from its folder."""
+    """The enriched gold table as published and read back from its folder.
+
+    Each gold table is built from the one published before it, so the feed is
+    cleaned once.
+    """
     root = new_work_dir(spark, "gold")
-    movies = _movies(spark, folder)
-    gold = ranking.gold_tables(_clean(spark, folder), movies, RULES)
-    order = ranking.ranking_order()
-    publish(
-        {
-            "top_rated": gold["top_rated"].orderBy(*order),
-            "top_rated_enriched": gold["top_rated_enriched"].orderBy(*order),
-            "top_per_genre": gold["top_per_genre"].orderBy("genre", "genre_rank"),
-        },
-        root,
-    )
-    return read_published(spark, root, "top_rated_enriched")
+    run = _silver_to_gold(spark, _clean(spark, folder), _movies(spark, folder), root, RULES)
+    return run.top_rated_enriched
 
 
 def csv_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
