@@ -32,7 +32,8 @@ class BiasModel:
 
 def fit_biases(train: DataFrame, user_reg: float = 5.0, movie_reg: float = 10.0, rounds: int = 3) -> BiasModel:
     """Regularised user and movie biases of ``train`` (``user_id, movie_id, rating``)."""
-    rows = train.select("user_id", "movie_id", "rating")
+    # Every round reads the training rows; materialise their narrow projection once.
+    rows = train.select("user_id", "movie_id", "rating").checkpoint()
     mean = rows.select(F.avg("rating")).scalar()
     user_bias = rows.select("user_id").distinct().withColumn("b_u", F.lit(0.0))
     movie_bias = None
