@@ -166,7 +166,9 @@ def cleaning_rejects(df: DataFrame, rules: CleaningRules = _DEFAULT) -> DataFram
     incomplete = df.where(~is_complete()).withColumn("reason", F.lit("incomplete"))
     complete = drop_incomplete(df)
     copies = complete.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    winners = latest_per_pair(complete).select(
+    # The winner of a pair is one of its distinct values, so it is picked from
+    # the counted values rather than from every copy.
+    winners = latest_per_pair(copies.select(*columns)).select(
         *PAIR_KEY, F.struct(*[c for c in columns if c not in PAIR_KEY]).alias("_winner")
     )
     labelled = copies.join(winners, PAIR_KEY, "inner")
