@@ -76,6 +76,7 @@ def test_top_per_genre_plan_limits_before_shuffle(spark):
     df = ranking.gold_tables(clean_ratings(read_ratings(spark, folder)), read_movies(spark, folder))["top_per_genre"]
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+    assert "rangepartitioning" not in plan, "no global sort feeds the genre ranking"
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(movie_id), IsNotNull(rating)]" in plan
 
