@@ -29,7 +29,7 @@ from reelstat.functions.calendar import with_calendar
 _DEFAULT = CleaningRules()
 
 
-def is_complete(df: DataFrame | None = None) -> Column:
+def is_complete() -> Column:
     """True when user, movie and rating are present and the rating is a number."""
     rating = F.col("rating")
     return (
@@ -128,10 +128,10 @@ def cleaning_funnel(df: DataFrame, rules: CleaningRules = _DEFAULT) -> DataFrame
         F.count_if(F.col("_complete")).alias("deduplicated"),
         F.count_if(F.col("_complete") & winner_ok).alias("in_range"),
     )
-    return _funnel_rows(totals)
+    return funnel_rows(totals)
 
 
-def _funnel_rows(totals: DataFrame) -> DataFrame:
+def funnel_rows(totals: DataFrame) -> DataFrame:
     """Turn a one-row table of step counts into the four-row funnel."""
     stacked = totals.select(
         F.explode(
