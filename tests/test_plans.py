@@ -158,3 +158,29 @@ def test_results_do_not_depend_on_row_order(spark):
         return {name: sorted(map(tuple, t.collect())) for name, t in tables.items()}
 
     assert gold(ratings) == gold(shuffled)
+
+
+def test_readers_refuse_an_uncommitted_folder(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    # Made-up partial output: data files without the marker a committed write leaves.
+    path = f"{new_work_dir(spark, 'test-partial')}/silver"
+    spark.createDataFrame([(1, 1, 4.0, 1000, T0)], RATINGS_SCHEMA).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(path)
+    assert not os.path.exists(os.path.join(local_path(path), "_SUCCESS"))
+    assert any(f.endswith(".parquet") for f in os.listdir(local_path(path)))
+    with pytest.raises(AnalysisException):
+        read_silver(spark, path)
+
+
+def test_broadcast_strategy_falls_back_past_its_bound(spark):
+    from reelstat.operators.joins import prepare_side
+
+    movies = spark.createDataFrame([(1, "A", "Drama"), (2, "B", "Comedy")], MOVIES_SCHEMA)
+    stats = spark.createDataFrame([(1, 4.0, 60)], "movie_id bigint, avg_rating double, n_votes bigint")
+    small = stats.join(prepare_side(movies, "broadcast", max_rows=10), "movie_id")
+    large = stats.join(prepare_side(movies, "broadcast", max_rows=1), "movie_id")
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in large._jdf.queryExecution().executedPlan().toString()
