@@ -6,9 +6,9 @@ Jobs:
 * ``feed-to-gold``: a Parquet ratings feed and a Parquet catalogue to silver and gold.
 * ``lines-to-gold``: uploaded rating files kept as Parquet lines to silver and gold.
 
-Each writes ``<root>/silver/ratings`` (partitioned by rating year) and
-``<root>/gold/<table>``, replacing earlier output, and prints the cleaning funnel,
-the rows per year, the orphan report and the genre leaders.  Reruns are safe.
+Each writes ``<root>/silver/ratings`` (partitioned by rating year),
+``<root>/audit/`` (funnel, rows per year, orphan report) and ``<root>/gold/<table>``,
+replacing earlier output, and prints the audit and the genre leaders.  Reruns are safe.
 """
 
 from __future__ import annotations
@@ -49,11 +49,11 @@ def main(argv: list[str] | None = None) -> None:
         bronze = bronze_rows(spark.read.parquet(args.ratings))
         movies = spark.read.parquet(args.movies).select("movie_id", "title", "genres")
     root = args.root.rstrip("/")
-    silver = bronze_to_silver(spark, bronze, f"{root}/silver/ratings", CleaningRules())
+    silver = bronze_to_silver(spark, bronze, f"{root}/silver/ratings", CleaningRules(), audit_path=f"{root}/audit")
     silver.funnel.show()
     silver.rows_per_year.show(50)
     rules = RankingRules(min_votes=args.min_votes, top_n=args.top_n)
-    gold = silver_to_gold(spark, silver.silver, movies, f"{root}/gold", rules, args.strategy)
+    gold = silver_to_gold(spark, silver.silver, movies, f"{root}/gold", rules, args.strategy, audit_path=f"{root}/audit")
     orphan_summary(gold.orphan_keys).show()
     gold.top_per_genre.show(60, truncate=False)
 

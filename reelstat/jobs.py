@@ -97,7 +97,8 @@ def ratings_of_year(spark: SparkSession, folder: str, year: int = 2016) -> DataF
 
 def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver as written by the bronze-to-silver job and read back."""
-    run = _bronze_to_silver(spark, read_ratings(spark, folder), new_work_dir(spark, "silver"))
+    root = new_work_dir(spark, "lake")
+    run = _bronze_to_silver(spark, read_ratings(spark, folder), f"{root}/silver", audit_path=f"{root}/audit")
     return run.silver
 
 
@@ -203,8 +204,9 @@ def top_rated_per_year(spark: SparkSession, folder: str) -> DataFrame:
 def silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Gold top-per-genre from silver written by the bronze-to-silver job."""
     root = new_work_dir(spark, "lake")
-    run = _bronze_to_silver(spark, read_ratings(spark, folder), f"{root}/silver/ratings")
-    return _silver_to_gold(spark, run.silver, _movies(spark, folder), f"{root}/gold", RULES).top_per_genre
+    run = _bronze_to_silver(spark, read_ratings(spark, folder), f"{root}/silver/ratings", audit_path=f"{root}/audit")
+    gold = _silver_to_gold(spark, run.silver, _movies(spark, folder), f"{root}/gold", RULES, audit_path=f"{root}/audit")
+    return gold.top_per_genre
 
 
 def gold_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +222,8 @@ def gold_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver from the uploaded CSV files, read back."""
-    return _csv_bronze_to_silver(spark, read_rating_lines(spark, folder), new_work_dir(spark, "silver")).silver
+    root = new_work_dir(spark, "lake")
+    return _csv_bronze_to_silver(spark, read_rating_lines(spark, folder), f"{root}/silver", audit_path=f"{root}/audit").silver
 
 
 def ratings_end_to_end(spark: SparkSession, folder: str) -> DataFrame:

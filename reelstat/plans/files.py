@@ -28,9 +28,15 @@ def bronze_rows(lines: DataFrame) -> DataFrame:
     return scan_lines(lines).select("user_id", "movie_id", "rating", "rated_at")
 
 
-def csv_bronze_to_silver(spark: SparkSession, lines: DataFrame, silver_path: str, rules: CleaningRules = CleaningRules()) -> SilverRun:
+def csv_bronze_to_silver(
+    spark: SparkSession,
+    lines: DataFrame,
+    silver_path: str,
+    rules: CleaningRules = CleaningRules(),
+    audit_path: str | None = None,
+) -> SilverRun:
     """Parse uploaded files with the fixed four-column schema, clean them, write silver by year."""
-    return bronze_to_silver(spark, bronze_rows(lines), silver_path, rules)
+    return bronze_to_silver(spark, bronze_rows(lines), silver_path, rules, audit_path)
 
 
 def files_to_gold(
@@ -41,8 +47,8 @@ def files_to_gold(
     cleaning: CleaningRules = CleaningRules(),
     ranking: RankingRules = RankingRules(),
 ) -> FilesRun:
-    """The whole job under ``root``: ``silver/ratings`` then ``gold/<table>``; safe to rerun."""
+    """The whole job under ``root``: ``silver/ratings``, ``audit/``, then ``gold/<table>``; safe to rerun."""
     base = root.rstrip("/")
-    silver_run = csv_bronze_to_silver(spark, lines, f"{base}/silver/ratings", cleaning)
-    gold_run = silver_to_gold(spark, silver_run.silver, movies, f"{base}/gold", ranking)
+    silver_run = bronze_to_silver(spark, bronze_rows(lines), f"{base}/silver/ratings", cleaning, audit_path=f"{base}/audit")
+    gold_run = silver_to_gold(spark, silver_run.silver, movies, f"{base}/gold", ranking, audit_path=f"{base}/audit")
     return FilesRun(silver=silver_run, gold=gold_run, quarantine=quarantine_lines(lines))

@@ -38,22 +38,29 @@ def silver_to_gold(
     gold_root: str,
     rules: RankingRules = _DEFAULT,
     strategy: str = "auto",
+    audit_path: str | None = None,
 ) -> GoldRun:
     """Drop orphan ratings, rank the movies and publish the gold tables under ``gold_root``.
 
     Stored order: top-rated tables by mean desc, votes desc, id asc; the genre
-    table by genre, then rank.
+    table by genre, then rank.  With ``audit_path``, the orphan report (unknown
+    movie ids with their rating counts) is written to ``<audit_path>/orphan_keys``.
     """
     publish({"top_rated": top_rated(silver, movies, rules).orderBy(*ranking_order())}, gold_root)
     top = read_published(spark, gold_root, "top_rated")
     publish({"top_rated_enriched": enrich(top, movies, strategy).orderBy(*ranking_order())}, gold_root)
     enriched = read_published(spark, gold_root, "top_rated_enriched")
     publish({"top_per_genre": top_per_genre(explode_genres(enriched), rules).orderBy("genre", "genre_rank")}, gold_root)
+    orphans = orphan_keys(silver, movies)
+    if audit_path is not None:
+        path = f"{audit_path.rstrip('/')}/orphan_keys"
+        orphans.orderBy("movie_id").write.mode("overwrite").parquet(path)
+        orphans = spark.read.parquet(path)
     return GoldRun(
         top_rated=top,
         top_rated_enriched=enriched,
         top_per_genre=read_published(spark, gold_root, "top_per_genre"),
-        orphan_keys=orphan_keys(silver, movies),
+        orphan_keys=orphans,
     )
 
 

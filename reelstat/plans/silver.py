@@ -69,13 +69,28 @@ def rows_per_year(silver: DataFrame, partition_column: str = "rating_year") -> D
     return silver.groupBy(partition_column).agg(F.count(F.lit(1)).alias("n_ratings")).orderBy(partition_column)
 
 
-def bronze_to_silver(spark: SparkSession, bronze: DataFrame, silver_path: str, rules: CleaningRules = _DEFAULT) -> SilverRun:
+def bronze_to_silver(
+    spark: SparkSession,
+    bronze: DataFrame,
+    silver_path: str,
+    rules: CleaningRules = _DEFAULT,
+    audit_path: str | None = None,
+) -> SilverRun:
     """Clean ``bronze``, overwrite silver at ``silver_path`` and check it.
 
     Rerunning replaces the whole silver folder; an interrupted run leaves no
-    commit marker, so readers refuse it until a later run completes.
+    commit marker, so readers refuse it until a later run completes.  With
+    ``audit_path``, the funnel and the rows per year read back from silver are
+    written there (``funnel`` and ``rows_per_year``) as part of the run.
     """
     clean, obs = observed_cleaning(bronze, rules)
     write_partitioned(clean, silver_path, rules.partition_column)
     silver = read_silver(spark, silver_path, silver_schema_for(bronze.columns))
-    return SilverRun(silver=silver, funnel=funnel_table(spark, obs), rows_per_year=rows_per_year(silver, rules.partition_column))
+    run = SilverRun(silver=silver, funnel=funnel_table(spark, obs), rows_per_year=rows_per_year(silver, rules.partition_column))
+    if audit_path is not None:
+        root = audit_path.rstrip("/")
+        run.funnel.coalesce(1).write.mode("overwrite").parquet(f"{root}/funnel")
+        run.rows_per_year.coalesce(1).write.mode("overwrite").parquet(f"{root}/rows_per_year")
+        run.funnel = spark.read.parquet(f"{root}/funnel")
+        run.rows_per_year = spark.read.parquet(f"{root}/rows_per_year")
+    return run

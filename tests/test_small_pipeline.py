@@ -52,7 +52,7 @@ def test_small_upload_end_to_end(spark, tmp_path):
     bronze = read_ratings_csv(spark, str(tmp_path / "ratings.csv"))
     movies = read_catalogue_csv(spark, str(tmp_path / "movies.csv"))
 
-    silver = bronze_to_silver(spark, bronze, f"{root}/silver", CleaningRules())
+    silver = bronze_to_silver(spark, bronze, f"{root}/silver", CleaningRules(), audit_path=f"{root}/audit")
     assert [(r.step, r.rows_kept) for r in silver.funnel.orderBy("step_order").collect()] == [
         ("raw", 22), ("complete", 18), ("deduplicated", 16), ("in_range", 14)
     ]
@@ -60,7 +60,7 @@ def test_small_upload_end_to_end(spark, tmp_path):
     kept = {(r.user_id, r.movie_id): r.rating for r in silver.silver.collect()}
     assert kept[(2, 10)] == 4.0 and (3, 10) not in kept
 
-    gold = silver_to_gold(spark, silver.silver, movies, f"{root}/gold", RankingRules(min_votes=2, top_n=2))
+    gold = silver_to_gold(spark, silver.silver, movies, f"{root}/gold", RankingRules(min_votes=2, top_n=2), audit_path=f"{root}/audit")
     assert [tuple(r) for r in gold.top_rated.collect()] == [
         (60, 5.0, 2), (20, 4.5, 3), (10, 4.5, 2), (30, 4.5, 2), (40, 1.9, 2)
     ]
@@ -71,3 +71,6 @@ def test_small_upload_end_to_end(spark, tmp_path):
         ("Drama", 2, "Alpha, The (1999)"),
     ]
     assert tuple(orphan_summary(gold.orphan_keys).first()) == (2, 1)
+    assert [tuple(r) for r in spark.read.parquet(f"{root}/audit/orphan_keys").collect()] == [(99, 2)]
+    written = {r.step: r.rows_dropped for r in spark.read.parquet(f"{root}/audit/funnel").collect()}
+    assert written == {"raw": 0, "complete": 4, "deduplicated": 2, "in_range": 2}
