@@ -184,3 +184,21 @@ def test_broadcast_strategy_falls_back_past_its_bound(spark):
     large = stats.join(prepare_side(movies, "broadcast", max_rows=1), "movie_id")
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in large._jdf.queryExecution().executedPlan().toString()
+
+
+def test_files_to_gold_rerun_gives_the_same_output(spark):
+    from reelstat.plans.files import files_to_gold
+    from reelstat.sources.tables import read_rating_lines
+
+    folder = os.path.join(data_root(), "sf0.01")
+    root = new_work_dir(spark, "test-rerun")
+    lines, movies = read_rating_lines(spark, folder), read_movies(spark, folder)
+
+    def snapshot():
+        run = files_to_gold(spark, lines, movies, root)
+        years = sorted(d for d in os.listdir(local_path(f"{root}/silver/ratings")) if d.startswith("rating_year="))
+        return years, sorted(map(tuple, run.gold.top_per_genre.collect())), run.silver.silver.count()
+
+    first = snapshot()
+    assert first == snapshot()
+    assert first[1]
