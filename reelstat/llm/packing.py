@@ -8,8 +8,10 @@ sequence from its number among the pieces of its length.
 
 from __future__ import annotations
 
+import functools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,8 @@ SEQUENCE_TOKENS = 2048
 #: Pieces of one length are numbered in so many parts.
 PARTS = 256
 #: Runs of text between spaces whose token ids a Python worker remembers.
-REMEMBERED_RUNS = 300_000
-LONGEST_REMEMBERED = 100
+REMEMBERED_RUNS = 1_000_000
+RUNS_AT_ONCE = 1_000
 
 
 class TokenIds(dict):
@@ -35,29 +37,45 @@ class TokenIds(dict):
     """
 
     def __init__(self, tokenizer_file: str) -> None:
-        super().__init__()
+        super().__init__({"": b""})
         from tokenizers import Tokenizer
 
         self.encode = Tokenizer.from_file(tokenizer_file).encode
 
-    def __missing__(self, run: str) -> bytes:
-        ids = np.array(self.encode(run, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(run) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_RUNS:
-                self.clear()
-            self[run] = ids
-        return ids
+    def learn(self, runs: Iterable[str]) -> None:
+        """Tokenise the runs not yet known, many at a time; token positions tell them apart."""
+        if len(self) >= REMEMBERED_RUNS:
+            self.clear()
+            self[""] = b""
+        new = list(set(runs).difference(self))
+        for i in range(0, len(new), RUNS_AT_ONCE):
+            part = new[i : i + RUNS_AT_ONCE]
+            found = self.encode(" ".join(part), add_special_tokens=False)
+            lengths = np.fromiter(map(len, part), np.int64, len(part)) + 1
+            first = np.cumsum(lengths) - lengths
+            owner = np.searchsorted(first, np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids)), side="right") - 1
+            ids = np.array(found.ids, dtype="<u4").tobytes()
+            edges = (4 * np.searchsorted(owner, np.arange(len(part) + 1))).tolist()
+            self.update(zip(part, (ids[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)), strict=True))
+
+
+@functools.cache
+def _known_ids(tokenizer_file: str) -> TokenIds:
+    """One per Python worker, which serves many tasks."""
+    return TokenIds(tokenizer_file)
 
 
 def _cut(tokenizer_file: str, end_id: int, capacity: int, with_ids: bool):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        look_up = TokenIds(tokenizer_file).__getitem__
+        known = _known_ids(tokenizer_file)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for first, texts in in_slices(batch.column(1).to_pylist()):
                 rows = []
-                for i, text in enumerate(texts, first):
-                    ids = b"".join(map(look_up, text.replace("\n", " ").split(" "))) + end
+                split = [text.replace("\n", " ").split(" ") for text in texts]
+                known.learn(chain.from_iterable(split))
+                for i, runs in enumerate(split, first):
+                    ids = b"".join(map(known.__getitem__, runs)) + end
                     for start in range(0, len(ids) // 4, capacity):
                         piece = ids[4 * start : 4 * (start + capacity)]
                         rows.append((i, start // capacity, start, len(piece) // 4, zlib.crc32(piece), piece if with_ids else b""))
