@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.llm.words import SHINGLE_WORDS, WordHashes, hashed_words, in_slices, normal_word, shingles
+from reelstat.llm.words import SHINGLE_WORDS, WordHashes, hashed_words, in_slices, normal_word, remembered, shingles
 
 SIMILARITY = 0.8
 #: Characters of benchmark text sent to the workers at once; a larger benchmark takes several passes over the documents.
@@ -135,7 +135,7 @@ class Benchmark:
 
 def _search(benchmark: Benchmark, least: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = TemplateWords()
+        hashes = remembered(TemplateWords)
         for batch in batches:
             for first, texts in in_slices(batch.column(1).to_pylist()):
                 found = list(benchmark.leaks(texts, hashes, least))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstat.llm.words import WordHashes, hashed_words, in_slices, shingles
+from reelstat.llm.words import WordHashes, hashed_words, in_slices, remembered, shingles
 
 #: One hash in so many lies below the fixed bound.
 SCALE = 16
@@ -46,7 +46,7 @@ def fingerprints_of(texts: list[str], hashes: WordHashes) -> list[str]:
 @F.pandas_udf(T.StringType())
 def fingerprint(text: pd.Series) -> pd.Series:
     """The fingerprint of a whole text; a null text counts as empty."""
-    hashes = WordHashes()
+    hashes = remembered()
     return pd.Series([x for _, run in in_slices(text.tolist()) for x in fingerprints_of(run, hashes)], dtype=object)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.llm.components import components
-from reelstat.llm.words import WordHashes, hashed_words, in_slices, mix, shingles
+from reelstat.llm.words import WordHashes, hashed_words, in_slices, mix, remembered, shingles
 
 COORDINATES = 256
 BAND_BYTES = 8
@@ -85,7 +85,7 @@ def weighted_shingles(texts: list[str], hashes: WordHashes) -> tuple[np.ndarray,
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
+    hashes = remembered()
     for batch in batches:
         for first, texts in in_slices(batch.column(1).to_pylist()):
             signed = dart_signatures(*weighted_shingles(texts, hashes), len(texts))
@@ -135,7 +135,7 @@ def _alike(least: float):
     """Keep the pairs of texts whose sets of shingles have at least this Jaccard similarity."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = remembered()
 
         def shingle_set(text: str | None) -> np.ndarray:
             return np.unique(shingles(*hashed_words([text or ""], hashes))[0])

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstat.llm.words import WordHashes, hashed_words, in_slices, normal_word
+from reelstat.llm.words import WordHashes, hashed_words, in_slices, normal_word, remembered
 
 #: Labelled documents that the model is fitted to, at most.
 TRAINING_DOCUMENTS = 8_000
@@ -70,16 +70,21 @@ def _repeats(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 @dataclass
 class TextModel:
-    """Log odds of a text: the weights of its words, over a small power of their number."""
+    """Log odds of a text: the weights of its words, over a small power of their number.
+
+    ``prior`` stands for texts without any word that the model knows.
+    """
 
     weights: np.ndarray
     bias: float
+    prior: float = 0.0
 
     def log_odds(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         lengths = np.diff(starts)
         owner = np.repeat(np.arange(len(lengths)), lengths)
         each = sum(self.weights[f] for f in _features(words)) + self.weights[_REPEATS] * _repeats(words, owner)
-        return self.bias + np.bincount(owner, each, len(lengths)) / np.maximum(lengths, 1) ** DAMPING
+        total = np.bincount(owner, each, len(lengths))
+        return np.where(total == 0, self.prior, self.bias + total / np.maximum(lengths, 1) ** DAMPING)
 
 
 def _damped_counts(text: str, words: WordFeatures) -> tuple[np.ndarray, np.ndarray]:
@@ -96,6 +101,8 @@ def fit_text_model(features: list[np.ndarray], counts: list[np.ndarray], labels:
     model = TextModel(np.zeros(N_FEATURES), 0.0)
     if not n:
         return model
+    rate = (labels.sum() + 0.5) / (n + 1)
+    model.prior = float(np.log(rate / (1 - rate)))
     feature, count = np.concatenate(features), np.concatenate(counts)
     owner = np.repeat(np.arange(n, dtype=np.int32), [len(f) for f in features])
     common = np.bincount(feature, minlength=N_FEATURES)[feature] >= min(LEAST_DOCUMENTS, n // 4)
@@ -121,7 +128,7 @@ def train(docs: DataFrame, rejected: DataFrame, limit: int = TRAINING_DOCUMENTS)
     chosen = rejected.select("doc_id", F.col("rejected").cast("int")).dropna().orderBy(F.xxhash64("doc_id"), "rejected").limit(limit)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordFeatures()
+        words = remembered(WordFeatures)
         for batch in batches:
             found = [_damped_counts(text or "", words) for text in batch.column(1).to_pylist()]
             columns = [pa.array([x[i].tobytes() for x in found], pa.binary()) for i in (0, 1)]
@@ -138,7 +145,7 @@ def text_log_odds(model: TextModel) -> Column:
 
     @F.pandas_udf(T.DoubleType())
     def log_odds(text: pd.Series) -> pd.Series:
-        words = WordFeatures()
+        words = remembered(WordFeatures)
         found = [model.log_odds(*hashed_words(run, words)) for _, run in in_slices(text.tolist())]
         return pd.Series(np.concatenate(found) if found else [], dtype="float64")
 

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.llm.words import SHINGLE_WORDS, WordHashes, hashed_words, in_slices, mix
+from reelstat.llm.words import SHINGLE_WORDS, hashed_words, in_slices, mix, remembered
 
 LEAST_WORDS = 50
 FUNCTIONS = 2
@@ -93,7 +93,7 @@ def _sketches(words: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarr
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
+    hashes = remembered()
     width = LEAST_WORDS - SHINGLE_WORDS + 1
     for batch in batches:
         for first, texts in in_slices(batch.column(1).to_pylist()):

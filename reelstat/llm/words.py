@@ -8,6 +8,7 @@ text costs little more than splitting it.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator, Sequence
 
@@ -16,7 +17,7 @@ import xxhash
 
 SHINGLE_WORDS = 5
 #: Distinct words remembered by one Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 LONGEST_REMEMBERED = 100
 #: Characters turned into arrays at once, which bounds a worker's memory.
 CHARS_AT_ONCE = 3_000_000
@@ -46,6 +47,12 @@ class WordHashes(dict):
         return (xxhash.xxh3_64_intdigest(normal) or 1) if normal else 0
 
 
+@functools.cache
+def remembered(kind: type[WordHashes] = WordHashes) -> WordHashes:
+    """The one memory of this kind in a Python worker, which serves many tasks and batches."""
+    return kind()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit of the result depends on every bit given."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
