@@ -253,5 +253,6 @@ def test_classifier_learns_words_and_sites(spark):
     kept = {r["doc_id"] for r in quality.keep_good_documents(docs, labels).where("doc_id >= 300").collect()}
     assert kept == {i for i in range(300, 400) if i % 4}
     odd = spark.createDataFrame([(*r, None, None) for r in ODD], docs.schema)
-    assert quality.keep_good_documents(docs.unionByName(odd), labels).where("doc_id >= 900 OR doc_id IS NULL").count() == len(ODD)
+    scores = {r["doc_id"]: r["reject_probability"] for r in quality.keep_good_documents(docs.unionByName(odd), labels, most=1.0).collect()}
+    assert len(scores) == 400 + len(ODD) and max(scores[i] for i in (900, 901, 902)) < 0.5  # no word speaks against them
     assert quality.keep_good_documents(docs, labels.limit(0)).count() == 400 and quality.keep_good_documents(docs.limit(0), labels).count() == 0
