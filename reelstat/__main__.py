@@ -32,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--root", required=True, help="output root holding silver/ and gold/")
     p.add_argument("--min-votes", type=int, default=RankingRules.min_votes)
     p.add_argument("--top-n", type=int, default=RankingRules.top_n)
-    p.add_argument("--strategy", choices=["auto", "broadcast", "merge"], default="auto")
+    p.add_argument("--strategy", choices=["auto", "merge"], default="auto")
     return p
 
 

@@ -1,9 +1,9 @@
 """Exact decimal sums and half-up rounded means of ratings.
 
 Ratings are doubles such as 3.3 or 4.25.  A mean "as decimals" must not pick up
-binary rounding noise, so sums run over a fixed-point decimal.  ``decimal(8,4)``
-keeps four decimal places (ratings have at most two) and lets Spark sum the
-unscaled values as 64-bit integers, in whole-stage code.
+binary rounding noise, so sums run over a fixed-point decimal.  Its 17 decimal
+places hold every double from 0.5 on as it is written, and its sums have room for
+more than 10^12 ratings.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RATING_DECIMAL = "decimal(8,4)"
+RATING_DECIMAL = "decimal(21,17)"
 
 
 def exact_sum(rating: Column) -> Column:
-    """Sum of ratings as a decimal; exact for values with up to four decimals."""
+    """Sum of ratings as a decimal; exact for every rating in the valid range."""
     return F.sum(rating.cast(RATING_DECIMAL))
 
 

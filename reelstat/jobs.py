@@ -158,7 +158,7 @@ def top_rated_top10(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_top_rated(spark: SparkSession, folder: str) -> DataFrame:
     """Best-rated movies with title and genres, the catalogue broadcast after a size check."""
     movies = _movies(spark, folder)
-    return ranking.enrich(ranking.top_rated(_clean(spark, folder), movies, RULES), movies, "broadcast")
+    return ranking.enrich(ranking.top_rated(_clean(spark, folder), movies, RULES), movies)
 
 
 def enrich_sort_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,31 +1,20 @@
 """Join strategy for fact-to-catalogue joins.
 
-``auto`` leaves the choice to Spark: the planner broadcasts a side whose
-statistics fall under ``spark.sql.autoBroadcastJoinThreshold`` and adaptive
-execution re-plans with the real shuffle sizes.  ``broadcast`` copies the
-catalogue side to every task, but only after counting its rows against a
-bound; past the bound it falls back to a sort-merge join.  ``merge`` forces the
-sort-merge join a catalogue too large to copy needs.
+``auto`` leaves the choice to Spark: the planner broadcasts a side whose size in
+bytes falls under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
+re-plans with the real shuffle sizes.  ``merge`` forces the sort-merge join that a
+catalogue too large to copy needs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-STRATEGIES = ("auto", "broadcast", "merge")
-# Largest catalogue side, in rows, that the ``broadcast`` strategy copies to tasks.
-MAX_BROADCAST_ROWS = 5_000_000
+STRATEGIES = ("auto", "merge")
 
 
-def prepare_side(side: DataFrame, strategy: str = "auto", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def prepare_side(side: DataFrame, strategy: str = "auto") -> DataFrame:
     """Return ``side`` hinted for the requested join strategy."""
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}; expected one of {STRATEGIES}")
-    if strategy == "merge":
-        return side.hint("merge")
-    if strategy == "broadcast":
-        if side.count() <= max_rows:
-            return F.broadcast(side)
-        return side.hint("merge")
-    return side
+    return side.hint("merge") if strategy == "merge" else side

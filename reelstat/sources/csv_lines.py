@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 
 from reelstat.config import RATINGS_CSV_HEADER
 
-# A comma followed by an even number of double quotes lies outside quotes.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# From the end of the line, a field runs up to the next comma outside quotes.  Possessive
+# repetitions neither go back nor recurse, so a line takes time in proportion to its length.
+_FIELD_BACKWARDS = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 _WHOLE = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
 
@@ -45,9 +46,12 @@ def strip_cr(line: Column) -> Column:
 def split_fields(text: Column) -> Column:
     """Fields of a CSV line, split on commas outside double quotes, then cleaned.
 
-    Each field loses its surrounding spaces and one pair of enclosing quotes.
+    A comma followed by an even number of double quotes lies outside them.  Each
+    field loses its surrounding spaces and one pair of enclosing quotes.
     """
-    raw = F.split(text, _FIELD_SPLIT, -1)
+    backwards = F.regexp_extract_all(F.concat(F.lit(","), F.reverse(text)), F.lit(_FIELD_BACKWARDS), F.lit(1))
+    quoted = F.transform(F.reverse(backwards), lambda f: F.reverse(f))
+    raw = F.when(F.contains(text, F.lit('"')), quoted).otherwise(F.split(text, ",", -1))
     return F.transform(raw, lambda f: F.trim(F.regexp_replace(F.trim(f), r'^"(.*)"$', "$1")))
 
 

@@ -32,7 +32,7 @@ STATS_SCHEMA = T.StructType(
     [
         T.StructField("movie_id", T.LongType()),
         T.StructField("n_votes", T.LongType()),
-        T.StructField("rating_sum", T.DecimalType(28, 4)),
+        T.StructField("rating_sum", T.DecimalType(31, 17)),
         T.StructField("batch_id", T.LongType()),
     ]
 )
@@ -118,7 +118,7 @@ class SilverSink:
             .select(
                 "movie_id",
                 (F.coalesce(F.col("n_votes"), F.lit(0)) + F.coalesce(F.col("dn"), F.lit(0))).cast("bigint").alias("n_votes"),
-                (F.coalesce(F.col("rating_sum"), F.lit(0)) + F.coalesce(F.col("ds"), F.lit(0))).cast("decimal(28,4)").alias("rating_sum"),
+                (F.coalesce(F.col("rating_sum"), F.lit(0)) + F.coalesce(F.col("ds"), F.lit(0))).cast("decimal(31,17)").alias("rating_sum"),
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
             )
             .where(F.col("n_votes") > 0)

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelstat.sources import csv_lines
 from tests.conftest import data_root
@@ -176,3 +177,24 @@ def test_silver_from_all_sources(spark):
         f"UNION ALL SELECT user_id, movie_id, rating, rated_at, timezone('UTC', ingested_at) FROM file_rows"
     )
     assert rows_of_spark(jobs.silver_from_all_sources(spark, folder)) == rows_of_duck(con, sql.CLEAN_RATINGS)
+
+
+def test_long_lines_parse_in_proportion_to_their_length(spark):
+    long = ['"a,b",' * 150_000 + "end", "," * 1_000_000, '"' + "," * 1_000_000]  # made up: broken uploads
+    fields = spark.createDataFrame([(x,) for x in long], "line string").select(F.size(csv_lines.split_fields(F.col("line"))))
+    assert sorted(r[0] for r in fields.collect()) == [150_001, 1_000_001, 1_000_001]
+
+
+def test_commas_split_where_an_even_number_of_quotes_follows(spark):
+    import random
+
+    rng = random.Random(4)
+    lines = ["".join(rng.choices('a,, "', k=rng.randrange(12))) for _ in range(300)]
+
+    def fields(line):
+        parts = re.split(r',(?=(?:[^"]*"[^"]*")*[^"]*$)', line)
+        return [re.sub(r'^"(.*)"$', r"\1", p.strip(" ")).strip(" ") for p in parts]
+
+    table = spark.createDataFrame([(x,) for x in lines], "line string")
+    for line, found in table.select("line", csv_lines.split_fields(F.col("line"))).collect():
+        assert found == fields(line)

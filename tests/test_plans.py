@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelstat.config import MOVIES_SCHEMA, RATINGS_SCHEMA
@@ -64,11 +65,11 @@ def test_join_strategies_give_the_same_rows_and_plans(spark):
     movies = read_movies(spark, folder)
     top = ranking.top_rated(clean_ratings(read_ratings(spark, folder)), movies)
     out = {}
-    for strategy, op in [("broadcast", "BroadcastHashJoin"), ("merge", "SortMergeJoin")]:
+    for strategy, op in [("auto", "BroadcastHashJoin"), ("merge", "SortMergeJoin")]:
         df = ranking.enrich(top, movies, strategy)
         assert op in df._jdf.queryExecution().executedPlan().toString()
         out[strategy] = sorted(map(tuple, df.collect()))
-    assert out["broadcast"] == out["merge"]
+    assert out["auto"] == out["merge"]
 
 
 def test_top_per_genre_plan_limits_before_shuffle(spark):
@@ -175,15 +176,18 @@ def test_readers_refuse_an_uncommitted_folder(spark):
         read_silver(spark, path)
 
 
-def test_broadcast_strategy_falls_back_past_its_bound(spark):
+def test_unknown_join_strategy_is_refused(spark):
     from reelstat.operators.joins import prepare_side
 
-    movies = spark.createDataFrame([(1, "A", "Drama"), (2, "B", "Comedy")], MOVIES_SCHEMA)
-    stats = spark.createDataFrame([(1, 4.0, 60)], "movie_id bigint, avg_rating double, n_votes bigint")
-    small = stats.join(prepare_side(movies, "broadcast", max_rows=10), "movie_id")
-    large = stats.join(prepare_side(movies, "broadcast", max_rows=1), "movie_id")
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in large._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(ValueError):
+        prepare_side(spark.range(1), "broadcast")
+
+
+def test_means_take_ratings_as_they_are(spark):
+    from reelstat.functions.stats import exact_sum, mean_half_up
+
+    ratings = spark.createDataFrame([(3.33495,)] * 50, "rating double")
+    assert ratings.agg(mean_half_up(exact_sum(F.col("rating")), F.count("*"))).first()[0] == 3.33
 
 
 def test_files_to_gold_rerun_gives_the_same_output(spark):
