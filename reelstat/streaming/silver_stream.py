@@ -24,7 +24,7 @@ from reelstat.functions.stats import RATING_DECIMAL, mean_half_up
 from reelstat.operators.cleaning import drop_incomplete, in_range, latest_per_pair
 from reelstat.operators.integrity import catalogue_keys
 from reelstat.operators.ranking import enrich, explode_genres, top_per_genre
-from reelstat.plans.upsert import read_staged, replace_pairs, table_exists
+from reelstat.plans.upsert import finish_overwrite, overwrite_safely, read_staged, replace_pairs, table_exists
 from reelstat.plans.upsert import stage as stage_table
 from reelstat.sources.parquet_io import read_partitioned
 
@@ -89,6 +89,8 @@ class SilverSink:
         spark, paths = self.spark, self.paths
         stage = paths.staging(batch_id)
         year = self.rules.partition_column
+        for path in (paths.silver, paths.rejected):
+            finish_overwrite(spark, path, SILVER_SCHEMA, year)
         stage_table(updates, f"{stage}/winners")
         winners = read_staged(spark, f"{stage}/winners")
         valid = in_range(self.rules)
@@ -106,6 +108,7 @@ class SilverSink:
 
     def _update_stats(self, delta: DataFrame, batch_id: int, stage: str) -> None:
         spark, path = self.spark, self.paths.stats
+        finish_overwrite(spark, path, STATS_SCHEMA, None)
         if table_exists(spark, path):
             current = spark.read.schema(STATS_SCHEMA).parquet(path)
             done = current.agg(F.max("batch_id")).first()[0]
@@ -124,7 +127,7 @@ class SilverSink:
             .where(F.col("n_votes") > 0)
         )
         merged.write.mode("overwrite").parquet(f"{stage}/stats")
-        spark.read.schema(STATS_SCHEMA).parquet(f"{stage}/stats").write.mode("overwrite").parquet(path)
+        overwrite_safely(spark, path, f"{stage}/stats", STATS_SCHEMA, None)
 
 
 def start_silver_stream(

@@ -206,3 +206,30 @@ def test_files_to_gold_rerun_gives_the_same_output(spark):
     first = snapshot()
     assert first == snapshot()
     assert first[1]
+
+
+@pytest.mark.parametrize("moved_to", [2018, 2020])
+def test_merge_finishes_a_write_that_was_interrupted(spark, monkeypatch, moved_to):
+    """The live write fails after it has cleared the table; the retry must not lose earlier rows."""
+    from reelstat.plans import upsert
+
+    def at(year):
+        return int(dt.datetime(year, 6, 1, tzinfo=dt.timezone.utc).timestamp())
+
+    first = [(1, 1, 4.0, at(2017), T0), (2, 1, 3.0, at(2018), T0), (3, 1, 2.0, at(2019), T0), (4, 1, 5.0, at(2019), T0)]
+    second = [(1, 1, 1.5, at(moved_to), T0)]  # empties 2017
+    root = new_work_dir(spark, "test-interrupted")
+    merge = lambda rows, name: upsert_batch(spark, spark.createDataFrame(rows, RATINGS_SCHEMA), f"{root}/silver", f"{root}/rejected", f"{root}/{name}")
+    merge(first, "a")
+
+    def interrupted(df, path, column="rating_year"):
+        df.limit(0).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upsert, "write_partitioned", interrupted)
+        with pytest.raises(RuntimeError):
+            merge(second, "b")
+    merge(second, "b")
+    want = sorted((r.user_id, r.rating) for r in clean_ratings(spark.createDataFrame(first + second, RATINGS_SCHEMA)).collect())
+    assert sorted((r.user_id, r.rating) for r in read_silver(spark, f"{root}/silver").collect()) == want
