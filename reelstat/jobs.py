@@ -8,13 +8,15 @@ session's shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.config import RankingRules
-from reelstat.operators import cleaning, feed, integrity, profiles, ranking, sketches
+from reelstat.operators import audiences, cleaning, feed, integrity, profiles, ranking, sketches, timelines
 from reelstat.plans.files import csv_bronze_to_silver as _csv_bronze_to_silver
-from reelstat.plans.files import files_to_gold
+from reelstat.plans.files import files_to_gold, ingest_files
 from reelstat.plans.gold import silver_to_gold as _silver_to_gold
 from reelstat.plans.silver import bronze_to_silver as _bronze_to_silver
 from reelstat.session import new_work_dir
@@ -188,6 +190,21 @@ def release_year_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.release_year_profile(_clean(spark, folder), _movies(spark, folder))
 
 
+def divisive_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue movies with both low and high votes, by the smaller of the two shares."""
+    return audiences.divisive_movies(_clean(spark, folder), _movies(spark, folder))
+
+
+def movies_liked_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each well-liked movie, the ten most liked by the same users."""
+    return audiences.movies_liked_together(_clean(spark, folder), _movies(spark, folder))
+
+
+def ranking_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-rated ranking at the start of 2024 beside that of today."""
+    return audiences.ranking_changes(read_ratings(spark, folder), _movies(spark, folder), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
+
+
 def most_rated_top10(spark: SparkSession, folder: str) -> DataFrame:
     """The ten catalogue movies with the most clean ratings."""
     return profiles.most_rated(_clean(spark, folder), _movies(spark, folder), 10)
@@ -241,8 +258,8 @@ def csv_scan_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_ratings_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows of the good lines of the uploaded rating files."""
-    return csv_lines.ingest_lines(read_rating_lines(spark, folder))
+    """Typed rows of the good lines of the uploaded rating files; the others are stored beside them."""
+    return ingest_files(spark, read_rating_lines(spark, folder), new_work_dir(spark, "ingested")).good
 
 
 def rating_lines_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,6 +345,16 @@ def feed_lag_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_lag_by_day(read_ratings(spark, folder))
 
 
+def rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating of a pair with the period in which it held."""
+    return timelines.rating_history(read_ratings(spark, folder))
+
+
+def rater_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month in which users began to rate: how many rated again in each later month, Paris time."""
+    return timelines.rater_retention(read_ratings(spark, folder), "Europe/Paris")
+
+
 def late_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings that reached the feed more than a week after they were made."""
     return feed.late_ratings(read_ratings(spark, folder), 7)

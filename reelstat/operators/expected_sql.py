@@ -276,3 +276,68 @@ SELECT release_year, count(*) AS n_movies, count(p.n) AS n_rated_movies, CAST(co
        CASE WHEN sum(p.n) > 0 THEN ((2 * sum(p.s4) + 100 * sum(p.n)) // (200 * sum(p.n)))::DOUBLE / 100 END AS avg_rating
 FROM years y LEFT JOIN per_movie p ON y.movie_id = p.movie_id GROUP BY release_year
 """
+
+DIVISIVE_MOVIES = CLEAN_CTE + """, votes AS (
+  SELECT movie_id, count(*) AS n_votes, count(*) FILTER (rating <= 2) AS n_low, count(*) FILTER (rating >= 4) AS n_high
+  FROM linked GROUP BY movie_id HAVING count(*) >= 50
+), split AS (SELECT *, least(n_low, n_high) / n_votes AS split_share FROM votes)
+SELECT CAST(row_number() OVER (ORDER BY split_share DESC, n_votes DESC, movie_id) AS INTEGER) AS position, *
+FROM split WHERE split_share > 0
+"""
+
+MOVIES_LIKED_TOGETHER = CLEAN_CTE + """, likes AS (
+  SELECT user_id, movie_id, count(*) OVER (PARTITION BY movie_id) AS n FROM linked WHERE rating >= 4
+), pairs AS (
+  SELECT a.movie_id, b.movie_id AS companion_id, count(*) AS n_both, count(*) / (any_value(a.n) + any_value(b.n) - count(*)) AS similarity
+  FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+  WHERE a.n >= 50 AND b.n >= 50 GROUP BY a.movie_id, b.movie_id
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, n_both DESC, companion_id) AS INTEGER) AS companion_rank FROM pairs
+)
+SELECT movie_id, companion_rank, companion_id, n_both, similarity FROM ranked WHERE companion_rank <= 10
+"""
+
+_RANKED = "SELECT movie_id, avg_rating, CAST(row_number() OVER (ORDER BY avg_rating DESC, n_votes DESC, movie_id) AS INTEGER) AS position FROM top_rated"
+_BEFORE_2024 = "FROM (SELECT * FROM ratings WHERE ingested_at < TIMESTAMPTZ '2024-01-01 00:00:00+00')"
+
+RANKING_CHANGES = f"""
+SELECT movie_id, a.position AS old_position, b.position AS new_position, a.avg_rating AS old_avg, b.avg_rating AS new_avg
+FROM ({CLEAN_CTE.replace("FROM ratings", _BEFORE_2024)} {_RANKED}) a FULL JOIN ({CLEAN_CTE} {_RANKED}) b USING (movie_id)
+"""
+
+_TRUE_TIMES = "FROM (SELECT * REPLACE (CASE WHEN rated_at >= 100000000000 THEN rated_at // 1000 ELSE rated_at END AS rated_at) FROM ratings)"
+
+SILVER_WITH_TRUE_TIMES = CLEAN_CTE.replace("FROM ratings", _TRUE_TIMES) + "SELECT * FROM clean"
+
+RATING_HISTORY = f"""
+WITH best AS (
+  SELECT user_id, movie_id, rated_at, max(rating) AS rating FROM ratings WHERE {_COMPLETE} AND rated_at IS NOT NULL GROUP BY ALL
+), changes AS (
+  SELECT * FROM best QUALIFY lag(rating) OVER (PARTITION BY user_id, movie_id ORDER BY rated_at) IS DISTINCT FROM rating
+), periods AS (
+  SELECT *, lead(rated_at) OVER (PARTITION BY user_id, movie_id ORDER BY rated_at) AS valid_to FROM changes
+)
+SELECT user_id, movie_id, rating, rated_at AS valid_from, valid_to FROM periods WHERE rating BETWEEN 0.5 AND 5.0
+"""
+
+RATER_RETENTION = f"""
+WITH active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', timezone('Europe/Paris', to_timestamp(rated_at))) AS DATE) AS month
+  FROM (SELECT * FROM ratings WHERE {_COMPLETE} AND rated_at >= 0 AND rated_at <= epoch(ingested_at))
+), cohorts AS (SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort_month FROM active),
+sizes AS (SELECT cohort_month, count(DISTINCT user_id) AS cohort_users FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_since, count(*) AS n_users, any_value(cohort_users) AS cohort_users
+FROM cohorts JOIN sizes USING (cohort_month) GROUP BY ALL
+"""
+
+ONE_ROW_PER_MOVIE = r"""
+WITH titled AS (SELECT movie_id, nullif(trim(title, ' '), '') AS title, genres FROM movies),
+tokens AS (
+  SELECT DISTINCT movie_id, trim(genre, ' ') AS genre FROM (SELECT movie_id, unnest(string_split(lower(genres), '|')) AS genre FROM titled)
+  WHERE trim(genre, ' ') NOT IN ('', '(no genres listed)')
+), listed AS (SELECT movie_id, list(genre ORDER BY genre) AS genres FROM tokens GROUP BY movie_id),
+named AS (SELECT movie_id, min(title) AS title, count(DISTINCT title) AS n_titles FROM titled GROUP BY movie_id)
+SELECT movie_id, title, TRY_CAST(nullif(regexp_extract(title, '\(([0-9]{4})\)$', 1), '') AS INTEGER) AS release_year,
+       coalesce(listed.genres, []) AS genres, n_titles
+FROM named LEFT JOIN listed USING (movie_id)
+"""

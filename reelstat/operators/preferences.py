@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstat.operators.positions import global_positions
 from reelstat.operators.ranking import top_n_per_group
 
 
@@ -121,24 +122,6 @@ def rmse(predictions: DataFrame, truth: DataFrame) -> Column:
     return F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2)))
 
 
-def global_positions(scored: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
-    """Number rows 1..n in ``order`` across the whole table without gathering it in one task.
-
-    Rows are range-partitioned on the order; each partition numbers its own
-    rows, and a tiny table of per-partition counts gives every partition its
-    offset.
-    """
-    parts = scored.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = parts.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_part", "_offset")
-    return local.join(F.broadcast(offsets), "_part").withColumn(
-        position, (F.col("_offset") + F.col("_local")).cast("long")
-    ).drop("_part", "_local", "_offset")
-
-
 def recommend_unseen(rated: DataFrame, movies: DataFrame, model: BiasModel, k: int = 10) -> DataFrame:
     """For each user, the ``k`` catalogue movies they have not rated with the highest score.
 

@@ -1,13 +1,11 @@
 """Approximate answers with bounded memory and error: distinct counts, quantiles, heavy hitters.
 
-Distinct counts use Spark's HyperLogLog++ at a relative standard deviation of
-1%, so a 5% error is five standard deviations away; below a few thousand
-values the sketch counts almost exactly.  Quantiles use Spark's
-Greenwald-Khanna summaries, whose rank error is ``1 / accuracy`` of the group
-size.  Both sketches merge across tasks, so each group is reduced before the
-shuffle and no group is ever gathered in one place.  Heavy hitters use a
-Misra-Gries summary kept per task in pandas over Arrow batches, as Spark has no
-built-in for it; the summaries, a few thousand rows per task, are summed.
+Distinct counts per movie use Spark's HyperLogLog sketch, which stays small for
+the many movies with few raters and counts those exactly; its relative standard
+error is below 1%.  Quantiles use Spark's Greenwald-Khanna summaries, whose rank
+error is ``1 / accuracy`` of the group size, and heavy hitters its frequent-items
+sketch.  All of them merge across tasks, so each group is reduced before the
+shuffle and no group is ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -19,14 +17,15 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.integrity import catalogue_keys
 
-DISTINCT_RSD = 0.01
+#: A distinct-count sketch has two to this power of registers at most.
+DISTINCT_BITS = 14
 QUANTILE_ACCURACY = 10_000
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
 def approx_distinct_per_group(df: DataFrame, group: Sequence[str], column: str, alias: str) -> DataFrame:
     """Estimated number of distinct ``column`` values per group."""
-    return df.groupBy(*group).agg(F.approx_count_distinct(column, DISTINCT_RSD).alias(alias))
+    return df.groupBy(*group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, DISTINCT_BITS)).alias(alias))
 
 
 def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
@@ -58,58 +57,25 @@ def approx_quantiles(clean: DataFrame, probabilities: Sequence[float] = DECILES)
     ).select(F.col("z.q").alias("q"), F.col("z.value_est").alias("value_est"))
 
 
-HEAVY_COUNTERS = 2000
-
-
-def _misra_gries(column: str, counters: int):
-    """Per task: a Misra-Gries summary of ``column`` with at most ``counters`` counters.
-
-    Each Arrow batch is counted exactly and merged into the running summary;
-    whenever the summary exceeds ``counters`` entries, the ``counters + 1``-th
-    largest count is subtracted from all and non-positive entries are dropped.
-    Every subtraction removes at least ``counters + 1`` times its size from the
-    total, so no count falls short by more than ``rows / (counters + 1)``.
-    A final row with a null key carries the task's row count.
-    """
-    import pandas as pd
-
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            values = pdf[column]
-            rows += len(values)
-            merged = summary.add(values.value_counts(), fill_value=0)
-            if len(merged) > counters:
-                cut = merged.nlargest(counters + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
-            summary = merged.astype("int64")
-        keys = pd.array(list(summary.index) + [None], dtype="Int64")
-        yield pd.DataFrame({column: keys, "n": pd.array(list(summary.values) + [rows], dtype="int64")})
-
-    return run
+#: Values that the frequent-items sketch counts at once; no count is off by more than 4 / this of all rows.
+HEAVY_COUNTERS = 20_000
 
 
 def heavy_hitters(df: DataFrame, column: str, min_share: float, counters: int = HEAVY_COUNTERS) -> DataFrame:
-    """Values holding about ``min_share`` of non-null rows or more, with estimated counts.
-
-    Memory per task is bounded by the summary size plus one Arrow batch; the
-    summaries (at most ``counters`` rows per task) are checkpointed when this
-    is called and summed per value.  An
-    estimate is never above the true count and at most ``rows / (counters + 1)``
-    below it, so with the default every value holding ``min_share`` is reported
-    and none holding less than ``min_share - 2 / counters``.
+    """Values holding about ``min_share`` of non-null rows or more: ``column``, ``n_est``.
+
+    Memory per task is bounded by the sketch.  Every value that holds ``min_share``
+    is reported, and none holding less than ``min_share - 8 / counters``.
     """
-    keyed = df.where(F.col(column).isNotNull()).select(column)
-    schema = f"{column} bigint, n bigint"
-    summaries = keyed.mapInPandas(_misra_gries(column, counters), schema).checkpoint()
-    total = summaries.where(F.col(column).isNull()).select(F.sum("n")).scalar()
-    estimates = summaries.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("n").alias("n_est"))
-    margin = F.lit(1.0 / (counters + 1))
-    return estimates.where(F.col("n_est") >= (F.lit(min_share) - margin) * total)
+    margin = 4 / counters
+    at_most = int(1 / (min_share - 2 * margin)) + 1
+    found = df.where(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{column}`, {at_most}, {counters})").alias("top"), F.count(F.lit(1)).alias("_total")
+    )
+    rows = found.select("_total", F.inline("top").alias(column, "n_est"))
+    return rows.where(F.col("n_est") >= (min_share - margin) * F.col("_total")).drop("_total")
 
 
 def heavy_movies(ratings: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Movies with at least ``min_share`` of the rows that name a movie: ``movie_id``, ``n_rows_est``."""
-    found = heavy_hitters(ratings, "movie_id", min_share)
-    return found.select("movie_id", F.col("n_est").cast("bigint").alias("n_rows_est"))
+    return heavy_hitters(ratings, "movie_id", min_share).select("movie_id", F.col("n_est").cast("bigint").alias("n_rows_est"))

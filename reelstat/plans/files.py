@@ -9,11 +9,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstat.config import CleaningRules, RankingRules
 from reelstat.plans.gold import GoldRun, silver_to_gold
 from reelstat.plans.silver import SilverRun, bronze_to_silver
-from reelstat.sources.csv_lines import quarantine_lines, scan_lines
+from reelstat.sources.csv_lines import classify_lines, quarantine_lines, scan_lines, typed_fields
+from reelstat.sources.parquet_io import read_partitioned
 
 
 @dataclass
@@ -23,6 +26,31 @@ class FilesRun:
     quarantine: DataFrame
 
 
+@dataclass
+class IngestRun:
+    """Stored lines of uploaded files: typed good rows, rejected lines with their reason, skipped lines."""
+
+    good: DataFrame
+    quarantine: DataFrame
+    skipped: DataFrame
+
+
+INGESTED = "file_name string, line_no bigint, user_id bigint, movie_id bigint, rating double, rated_at bigint, line string, reason string, line_class string"
+
+
+def ingest_files(spark: SparkSession, lines: DataFrame, path: str) -> IngestRun:
+    """Parse uploaded lines once and store all of them under ``path``, a folder for each class of lines."""
+    typed = classify_lines(lines).select("file_name", "line_no", *typed_fields(F.col("_fields")), "line", "reason", "line_class")
+    typed.write.mode("overwrite").partitionBy("line_class").parquet(path)
+    stored = read_partitioned(spark, path, T.StructType.fromDDL(INGESTED))
+    of_class = lambda name: stored.where(F.col("line_class") == name)
+    return IngestRun(
+        good=of_class("good").select("file_name", "line_no", "user_id", "movie_id", "rating", "rated_at"),
+        quarantine=of_class("rejected").select("file_name", "line_no", "line", "reason"),
+        skipped=of_class("skipped").select("file_name", "line_no", "line"),
+    )
+
+
 def bronze_rows(lines: DataFrame) -> DataFrame:
     """Typed rows of uploaded files in the feed's shape (no arrival time)."""
     return scan_lines(lines).select("user_id", "movie_id", "rating", "rated_at")

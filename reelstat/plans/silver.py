@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from reelstat.config import SILVER_SCHEMA, CleaningRules
 from reelstat.functions.calendar import with_calendar
 from reelstat.operators.cleaning import STEPS, drop_incomplete, keep_in_range, latest_per_pair
+from reelstat.operators.timelines import in_milliseconds, with_true_times
 from reelstat.sources.parquet_io import read_silver, write_partitioned
 
 _DEFAULT = CleaningRules()
@@ -94,3 +95,24 @@ def bronze_to_silver(
         run.funnel = spark.read.parquet(f"{root}/funnel")
         run.rows_per_year = spark.read.parquet(f"{root}/rows_per_year")
     return run
+
+
+def repair_times(
+    spark: SparkSession,
+    bronze: DataFrame,
+    silver_path: str,
+    rules: CleaningRules = _DEFAULT,
+    audit_path: str | None = None,
+) -> SilverRun:
+    """Replace silver by one built from true times, for feeds that give some in milliseconds.
+
+    A row dated far ahead may have beaten a later rating of its pair, which silver no
+    longer holds, so the feed is cleaned anew.  Pairs of all years are affected; every
+    year is rewritten and the wrong ones disappear.  With ``audit_path``, the number of
+    corrected rows is written to ``<audit_path>/corrected_times`` (``n_rows``).
+    """
+    run = bronze_to_silver(spark, with_true_times(bronze), silver_path, rules, audit_path)
+    if audit_path is not None:
+        corrected = bronze.agg(F.count_if(in_milliseconds(F.col("rated_at"))).alias("n_rows"))
+        corrected.write.mode("overwrite").parquet(f"{audit_path.rstrip('/')}/corrected_times")
+    return run

@@ -1,15 +1,14 @@
-"""The movie catalogue as standard CSV files: write with a header, read with a fixed schema.
+"""The movie catalogue as CSV files: write with a header, read with a fixed schema.
 
-Standard quoting: a field holding a comma, a double quote or a line break is
-enclosed in double quotes and inner quotes are doubled; a null is an empty
-unquoted field and an empty string is two quotes.  Leading and trailing spaces
-are written and read as they are.  Reading binds columns by position and never
-infers a schema.
+Every value is enclosed in double quotes, so commas, quotes, line breaks and outer
+spaces come back as they are; a null is an empty field without quotes.  A quote
+within a value is doubled, or follows the ``escape`` character where another one is
+given.  Reading binds columns by position and never infers a schema.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,23 +21,31 @@ _CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
-    "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
+    "emptyValue": _EMPTY_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
 
 
-def write_catalogue_csv(movies: DataFrame, path: str) -> None:
+def _quoted(value: Column, escape: str) -> Column:
+    text = value.cast("string")
+    for character in dict.fromkeys([escape, '"']):
+        text = F.replace(text, F.lit(character), F.lit(escape + character))
+    return F.coalesce(F.concat(F.lit('"'), text, F.lit('"')), F.lit(""))
+
+
+def write_catalogue_csv(movies: DataFrame, path: str, escape: str = '"') -> None:
     """Write the catalogue as CSV files under ``path``, replacing what was there."""
-    names = MOVIES_CSV_HEADER.split(",")
-    out = movies.select(*[F.col(f.name).alias(n) for f, n in zip(MOVIES_SCHEMA.fields, names)])
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    line = F.concat_ws(",", *[_quoted(F.col(f.name), escape) for f in MOVIES_SCHEMA.fields])
+    # the lower 33 bits number the rows of a partition, and a partition becomes a file
+    is_first = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1)) == 0
+    header = F.when(is_first, F.lit(MOVIES_CSV_HEADER + "\n")).otherwise("")
+    movies.select(F.concat(header, line)).write.mode("overwrite").text(path)
 
 
-def read_catalogue_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
+def read_catalogue_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE", escape: str = '"') -> DataFrame:
     """Read catalogue CSV files with the fixed schema ``movie_id, title, genres``.
 
     ``multiLine`` lets quoted fields hold line breaks.  ``mode`` is Spark's
@@ -47,7 +54,7 @@ def read_catalogue_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE")
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in MOVIES_SCHEMA.fields])
     raw = (
         spark.read.schema(schema)
-        .options(**{**_CSV_OPTIONS, "emptyValue": _EMPTY_MARK})
+        .options(**_CSV_OPTIONS, escape=escape)
         .option("multiLine", "true")
         .option("mode", mode)
         .option("enforceSchema", "true")

@@ -63,16 +63,14 @@ def read_year(spark: SparkSession, path: str, year: int, schema: T.StructType =
     return read_silver(spark, path, schema).where(F.col(partition_column) == F.lit(year))
 
 
-def publish(tables: Mapping[str, DataFrame], root: str, single_file: bool = True) -> None:
+def publish(tables: Mapping[str, DataFrame], root: str) -> None:
     """Write each named table to ``<root>/<name>`` as Parquet, replacing earlier versions.
 
-    Gold tables are small (one row per movie or genre at most), so by default
-    each is written as one file that keeps the table's sort order; with
-    ``single_file=False`` each is written in parallel.
+    A sorted table is written in parallel; its files follow one another in the
+    order of their names.
     """
     for name, df in tables.items():
-        out = df.coalesce(1) if single_file else df
-        out.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
+        df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -53,6 +53,11 @@ CASES = {
     "redelivered_rows": sql.REDELIVERED_ROWS,
     "feed_lag_by_day": sql.FEED_LAG_BY_DAY,
     "late_ratings": sql.LATE_RATINGS,
+    "divisive_movies": sql.DIVISIVE_MOVIES,
+    "movies_liked_together": sql.MOVIES_LIKED_TOGETHER,
+    "ranking_changes": sql.RANKING_CHANGES,
+    "rating_history": sql.RATING_HISTORY,
+    "rater_retention": sql.RATER_RETENTION,
 }
 
 FOLDERS = ["sf0.001", "odd"]
