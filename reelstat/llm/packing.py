@@ -8,7 +8,6 @@ sequence from its number among the pieces of its length.
 
 from __future__ import annotations
 
-import functools
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelstat.llm.packing_plan import Contents, plan
 from reelstat.llm.runs import running_total
-from reelstat.llm.words import in_slices
+from reelstat.llm.words import in_slices, remembered
 
 SEQUENCE_TOKENS = 2048
 #: Pieces of one length are numbered in so many parts.
@@ -59,15 +58,9 @@ class TokenIds(dict):
             self.update(zip(part, (ids[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)), strict=True))
 
 
-@functools.cache
-def _known_ids(tokenizer_file: str) -> TokenIds:
-    """One per Python worker, which serves many tasks."""
-    return TokenIds(tokenizer_file)
-
-
 def _cut(tokenizer_file: str, end_id: int, capacity: int, with_ids: bool):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _known_ids(tokenizer_file)
+        known = remembered(TokenIds, tokenizer_file)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for first, texts in in_slices(batch.column(1).to_pylist()):

@@ -47,10 +47,14 @@ class WordHashes(dict):
         return (xxhash.xxh3_64_intdigest(normal) or 1) if normal else 0
 
 
-@functools.cache
-def remembered(kind: type[WordHashes] = WordHashes) -> WordHashes:
-    """The one memory of this kind in a Python worker, which serves many tasks and batches."""
-    return kind()
+@functools.lru_cache(maxsize=1)
+def remembered(kind: type[dict] = WordHashes, *arguments: str) -> dict:
+    """The memory of a Python worker, which serves many tasks and batches.
+
+    A worker outlives its stage; when the next one asks for another kind, the old
+    memory goes, so that a chain of jobs needs no more room than its largest.
+    """
+    return kind(*arguments)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
