@@ -8,9 +8,11 @@ the length of the signature.  The earliest dart of each coordinate makes the
 signature; two documents agree on a coordinate with a probability equal to their
 weighted Jaccard similarity.
 
-Signatures are cut into bands.  Documents that share a band are not paired with
-each other but with two hubs of the band; their signatures, and near the threshold their texts,
-decide whether a link holds.  Linked documents form a class.
+Signatures are cut into bands.  Documents that share a band are not all paired with
+each other but with a few hubs of the band; their signatures, and near the threshold their texts,
+decide whether a link holds.  Linked documents form a class.  Where a band still
+holds several classes, its documents meet new hubs, until no two documents of
+different classes share a band without having been compared.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ BAND_BYTES = 8
 SIMILARITY = 0.8
 #: Signatures that show a similarity this near the threshold don't settle the case.
 DOUBT = 0.1
+#: Documents of a band that all others meet at first.
+FIRST_HUBS = 2
 
 _TURN = np.uint64(0x9E3779B97F4A7C15)
 _CELL = np.uint64(0xD6E8FEB86659FD93)
@@ -108,24 +112,19 @@ def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array(share)], ["doc_id", "hub", "estimate"])
 
 
-def candidates(signed: DataFrame) -> DataFrame:
-    """Pairs ``doc_id``, ``hub`` that share a band, with the similarity that their signatures show.
-
-    ``signed`` holds one document per signature.
-    """
-    bands = F.transform(
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """``bucket`` and ``doc_id`` of every band that several documents have in common."""
+    buckets = F.transform(
         F.sequence(F.lit(0), F.lit(COORDINATES // BAND_BYTES - 1)),
-        lambda i: F.struct(i.alias("band"), F.substring("signature", i * BAND_BYTES + 1, F.lit(BAND_BYTES)).alias("part")),
-    )
-    rows = signed.select("doc_id", F.inline(bands))
-    place = F.struct(F.xxhash64("doc_id").alias("place"), F.col("doc_id").alias("hub"))
-    hubs = (
-        rows.groupBy("band", "part")
-        .agg(F.min(place).alias("low"), F.max(place).alias("high"))
-        .where("low.hub != high.hub")
-        .select("band", "part", F.explode(F.array("low.hub", "high.hub")).alias("hub"))
+        lambda i: F.xxhash64(i, F.substring("signature", i * BAND_BYTES + 1, F.lit(BAND_BYTES))),
     )
-    pairs = rows.join(hubs, ["band", "part"]).where("doc_id != hub").select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("hub")).distinct()
+    rows = signed.select("doc_id", F.explode(buckets).alias("bucket"))
+    ends = rows.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    return rows.join(ends.where("low != high").select("bucket").checkpoint(), "bucket", "left_semi")
+
+
+def estimates(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs ``doc_id``, ``hub`` with the similarity that their signatures show."""
     hub_side = signed.select(F.col("doc_id").alias("hub"), F.col("signature").alias("hub_signature"))
     both = pairs.join(signed, "doc_id").join(hub_side, "hub").select("doc_id", "hub", "signature", "hub_signature")
     return both.mapInArrow(_estimated, "doc_id long, hub long, estimate double")
@@ -151,13 +150,13 @@ def _alike(least: float):
     return keep
 
 
-def links(signed: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs ``doc_id``, ``hub`` of documents at least so similar.
+def links(pairs: DataFrame, signed: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Those of the pairs ``doc_id``, ``hub`` whose documents are at least so similar.
 
     Signatures settle the clear cases; where they come close to the threshold,
     the shingles of both texts are compared.
     """
-    pairs = candidates(signed).where(F.col("estimate") >= similarity - DOUBT).checkpoint()
+    pairs = estimates(pairs, signed).where(F.col("estimate") >= similarity - DOUBT).checkpoint()
     close = F.col("estimate") < similarity + DOUBT
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     compared = (
@@ -170,6 +169,50 @@ def links(signed: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) ->
     return pairs.where(~close).select("doc_id", "hub").unionByName(compared)
 
 
+def _hubs(members: DataFrame, seats: int) -> DataFrame:
+    """Up to so many documents of every bucket, those with the most links first."""
+    seat = F.pmod(F.xxhash64("doc_id"), F.lit(seats)).alias("seat")
+    rank = F.struct("links", F.xxhash64("doc_id", F.lit(seats)).alias("place"), F.col("doc_id").alias("hub"), F.col("class_id").alias("hub_class"))
+    return members.groupBy("bucket", seat).agg(F.max(rank).alias("first")).select("bucket", "first.hub", "first.hub_class")
+
+
+def linked_documents(signed: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``node`` and ``component``, the least document that links lead to, without the least ones themselves.
+
+    ``signed`` holds one document per signature.  A hub leaves its bucket once all
+    others there have met it, and a bucket leaves when one class is left in it.
+    The number of hubs doubles each time, so few rounds settle a bucket of any size.
+    """
+    members = shared_bands(signed).select("bucket", "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("links")).checkpoint()
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    found, seats = None, FIRST_HUBS
+    while True:
+        # only these are compared from here on; the other texts need not be shuffled again
+        left = members.select("doc_id").distinct()
+        signed, docs = (table.join(left, "doc_id", "left_semi").checkpoint() for table in (signed, docs))
+        hubs = _hubs(members, seats).checkpoint()
+        met = members.join(hubs, "bucket").where("class_id != hub_class")
+        pairs = met.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("hub")).distinct()
+        new = links(pairs, signed, docs, similarity).checkpoint()
+        if found is None:
+            found = components(new)
+        elif not new.isEmpty():
+            found = components(found.select(F.col("node").alias("doc_id"), F.col("component").alias("hub")).unionByName(new))
+        degrees = new.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("more"))
+        waiting = (
+            members.join(hubs.select("bucket", F.col("hub").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
+            .join(found.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+            .join(degrees, "doc_id", "left")
+            .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("class_id"), (F.col("links") + F.coalesce("more", F.lit(0))).alias("links"))
+            .checkpoint()
+        )
+        ends = waiting.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+        members = waiting.join(ends.where("low != high").select("bucket").checkpoint(), "bucket", "left_semi").checkpoint()
+        if members.isEmpty():
+            return found
+        seats *= 2
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id`` and ``class_id``, the least ``doc_id`` of its near duplicates.
 
@@ -180,7 +223,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """
     signed = signatures(docs).checkpoint()
     same = signed.groupBy("signature").agg(F.min("doc_id").alias("first")).where("first IS NOT NULL").checkpoint()
-    found = components(links(same.select(F.col("first").alias("doc_id"), "signature"), docs, similarity))
+    found = linked_documents(same.select(F.col("first").alias("doc_id"), "signature"), docs, similarity)
     roots = same.join(found, same["first"] == found["node"], "left").select("signature", F.coalesce("component", "first").alias("root"))
     return signed.join(roots, "signature", "left").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("root")).alias("class_id"))
 

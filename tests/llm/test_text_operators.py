@@ -62,6 +62,19 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert found == root
 
 
+def test_copies_that_only_their_original_links_share_its_class(spark):
+    rng = random.Random(8)
+    base = words(rng, 300)
+    rows = [(500, " ".join(base))]
+    for i in range(120):  # made-up copies: about 0.85 like the original, 0.73 like each other
+        copy = list(base)
+        for at in range(5):
+            copy[at * 60 + rng.randrange(5, 55)] = f"edit{i}x{at}"
+        rows.append((i, " ".join(copy)))
+    found = near_duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(found) == 121 and {r["class_id"] for r in found} == {0}
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = spark.createDataFrame([(*r, 1) for r in [*ODD, (905, "ONE!"), (905, "ONE!")]], f"{DOCS}, class_id int")
     found = collections.Counter(map(tuple, near_duplicate_classes(docs).collect()))
