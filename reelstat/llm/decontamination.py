@@ -123,9 +123,13 @@ class Benchmark:
             share = len(np.unique(wanted[near])) / size
             if share < least or (best and share <= best[0]):
                 continue
+            # a series of values also matches itself a few words on: each window counts at one place, at the most common shift if it can
+            _, group, times = np.unique(shift[near], return_inverse=True, return_counts=True)
+            order = np.lexsort((-times[group], wanted[near]))
+            chosen = order[np.unique(wanted[near][order], return_index=True)[1]]
             steps = np.arange(min(SHINGLE_WORDS, len(own)))
-            theirs = (place[near][:, None] + steps).ravel()
-            ours = (wanted[near][:, None] + steps).ravel()
+            theirs = (place[near][chosen][:, None] + steps).ravel()
+            ours = (wanted[near][chosen][:, None] + steps).ravel()
             filled = slots[ours]
             pairs = np.unique(np.stack([own[ours[filled]], words[theirs[filled]]]) & ~_FLAGS, axis=1)
             if len(np.unique(pairs[0])) == pairs.shape[1]:  # no value stands for two

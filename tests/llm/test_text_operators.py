@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelstat.llm import chat_windows, fingerprints, packing, packing_plan, personal_data, quality, url_rules
 from reelstat.llm.components import components
-from reelstat.llm.decontamination import benchmark_leaks, drop_leaking_documents
+from reelstat.llm.decontamination import Benchmark, TemplateWords, benchmark_leaks, drop_leaking_documents
 from reelstat.llm.hash_index import HashIndex
 from reelstat.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from reelstat.llm.repeated_lines import drop_repeated_lines
@@ -148,6 +148,13 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("series", ["2 4 6 8 10 12 14 16", "12 apples 15 apples 18 apples 21 apples 24 apples"])
+def test_benchmark_items_with_series_are_found(series):
+    item = f"Which number comes next in the row {series} if it goes on like this?"
+    found = Benchmark([7], [item]).leaks([f"Some words before it. {item} And some after."], TemplateWords(), 0.8)
+    assert list(found) == [(0, 7, 1.0, True)]
+
+
 def luhn(digits):
     doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(x - 9 * (x > 9) for x in doubled) % 10 == 0
