@@ -4,7 +4,8 @@ Texts become templates: numbers, units after a number, and capitalised words
 inside a sentence turn into placeholders.  Hashes of five template words in a row
 link documents to benchmark items.  A link counts if enough of the item's windows
 lie together in the document and if each value of the item stands for one value
-throughout the document's version.
+throughout the document's version.  A capital that opens a sentence may begin a
+name or not, so texts are compared both ways.
 """
 
 from __future__ import annotations
@@ -51,33 +52,34 @@ class TemplateWords(WordHashes):
         return (xxhash.xxh3_64_intdigest(normal) | 64) & ~15 | flags
 
 
-def templates(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Template words, and which of them are placeholders."""
+def templates(words: np.ndarray, starts: np.ndarray, openers: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Template words, and which of them are placeholders; with ``openers``, words that open a sentence count as names too."""
     is_ = lambda flag: (words & np.uint64(flag)) != 0
     after = lambda values, first: np.concatenate([[first], values[:-1]]) if len(values) else values
     begins = np.zeros(len(words), dtype=bool)
     begins[starts[:-1][np.diff(starts) > 0]] = True
     number = is_(_IS_NUMBER)
     unit = is_(_IS_UNIT) & after(number, False) & ~begins & ~number
-    name = is_(_NAME) & ~after(is_(_SENTENCE_END), True) & ~begins & ~number & ~unit
+    name = is_(_NAME) & ~number & ~unit
+    if not openers:
+        name &= ~after(is_(_SENTENCE_END), True) & ~begins
     made = words & ~_FLAGS
     for kind, where in (("number", number), ("unit", unit), ("name", name)):
         made[where] = _PLACEHOLDERS[kind]
     return made, number | unit | name
 
 
-class Benchmark:
+class TemplateWindows:
     """Template windows of benchmark items, for looking up those of documents."""
 
     FILTER_BITS = 24
 
-    def __init__(self, item_ids: list[int | None], texts: list[str]) -> None:
-        self.item_ids = item_ids
-        self.words, self.starts = hashed_words(texts, TemplateWords())
-        made, self.slots = templates(self.words, self.starts)
-        windows, owner = shingles(made, self.starts)
-        first = np.searchsorted(owner, np.arange(len(texts)))
-        self.sizes = np.bincount(owner, minlength=len(texts))
+    def __init__(self, words: np.ndarray, starts: np.ndarray, openers: bool) -> None:
+        self.words, self.starts, self.openers = words, starts, openers
+        made, self.slots = templates(words, starts, openers)
+        windows, owner = shingles(made, starts)
+        first = np.searchsorted(owner, np.arange(len(starts) - 1))
+        self.sizes = np.bincount(owner, minlength=len(starts) - 1)
         order = np.argsort(windows, kind="stable")
         self.windows, self.owner = windows[order], owner[order]
         self.position = (np.arange(len(windows)) - first[owner])[order]
@@ -87,10 +89,9 @@ class Benchmark:
     def _short(self, windows: np.ndarray) -> np.ndarray:
         return (windows >> np.uint64(64 - self.FILTER_BITS)).astype(np.int64)
 
-    def leaks(self, texts: list[str], hashes: TemplateWords, least: float) -> Iterator[tuple[int, int, float, bool]]:
-        """Text number, item id, share of the item's windows found, and whether all values are the item's own."""
-        words, starts = hashed_words(texts, hashes)
-        made, _ = templates(words, starts)
+    def leaks(self, words: np.ndarray, starts: np.ndarray, least: float) -> Iterator[tuple[int, int, float, bool]]:
+        """Text number, item number, share of the item's windows found, and whether all values are the item's own."""
+        made, _ = templates(words, starts, self.openers)
         windows, owner = shingles(made, starts)
         at = np.flatnonzero(self.known[self._short(windows)])
         low, high = (np.searchsorted(self.windows, windows[at], side=s) for s in ("left", "right"))
@@ -99,7 +100,7 @@ class Benchmark:
         match = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
         if not len(hit):
             return
-        first = np.searchsorted(owner, np.arange(len(texts)))
+        first = np.searchsorted(owner, np.arange(len(starts) - 1))
         text, place = owner[hit], hit - first[owner[hit]]
         item, wanted = self.owner[match], self.position[match]
         order = np.lexsort((place - wanted, item, text))
@@ -110,7 +111,7 @@ class Benchmark:
                 continue
             found = self._best(words[starts[text[a]] : starts[text[a] + 1]], item[a], place[a:b], wanted[a:b], least)
             if found:
-                yield int(text[a]), self.item_ids[item[a]], *found
+                yield int(text[a]), int(item[a]), *found
 
     def _best(self, words: np.ndarray, item: int, place: np.ndarray, wanted: np.ndarray, least: float) -> tuple[float, bool] | None:
         """The best match of one item within one text; windows that lie together have nearly the same shift."""
@@ -137,6 +138,25 @@ class Benchmark:
         return best
 
 
+class Benchmark:
+    """Benchmark items, with words that open a sentence taken as they are and as names."""
+
+    def __init__(self, item_ids: list[int | None], texts: list[str]) -> None:
+        self.item_ids = item_ids
+        words, starts = hashed_words(texts, TemplateWords())
+        self.readings = [TemplateWindows(words, starts, openers) for openers in (False, True)]
+
+    def leaks(self, texts: list[str], hashes: TemplateWords, least: float) -> Iterator[tuple[int, int | None, float, bool]]:
+        """Text number, item id, share of the item's windows found, and whether all values are the item's own."""
+        words, starts = hashed_words(texts, hashes)
+        best: dict[tuple[int, int], tuple[float, bool]] = {}
+        for reading in self.readings:
+            for text, item, *found in reading.leaks(words, starts, least):
+                best[text, item] = max(best.get((text, item), (0.0, False)), tuple(found))
+        for (text, item), found in best.items():
+            yield text, self.item_ids[item], *found
+
+
 def _search(benchmark: Benchmark, least: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = remembered(TemplateWords)

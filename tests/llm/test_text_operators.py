@@ -155,6 +155,12 @@ def test_benchmark_items_with_series_are_found(series):
     assert list(found) == [(0, 7, 1.0, True)]
 
 
+def test_benchmark_items_are_found_with_other_names_that_open_sentences():
+    item = "Tom has 5 apples. Tom buys 3 more apples at the shop. How many apples does Tom have now?"
+    found = Benchmark([7], [item]).leaks(["Well. " + item.replace("Tom", "Mia")], TemplateWords(), 0.8)
+    assert [(text, same) for text, _, _, same in found] == [(0, False)]
+
+
 def luhn(digits):
     doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(x - 9 * (x > 9) for x in doubled) % 10 == 0
