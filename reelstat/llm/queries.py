@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of ``documents``, ``pages``, ``benchmark`` and ``labels`` Parquet tables.
+"""Corpus jobs over a folder of ``documents``, ``embeddings``, ``pages``, ``benchmark`` and ``labels`` Parquet tables.
 
 Each takes a session and the folder.  Tokenizer files are read from the folder
 that the environment variable ``TOKENIZER_DIR`` names.
@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm.decontamination import benchmark_leaks
+from reelstat.llm.filter_audit import filter_interactions
 from reelstat.llm.near_duplicates import near_duplicate_classes
 from reelstat.llm.packing import pack_documents
 from reelstat.llm.personal_data import STRICT, personal_data
 from reelstat.llm.quality import keep_good_documents
 from reelstat.llm.repeated_lines import drop_repeated_lines
 from reelstat.llm.repeated_passages import repeated_passages
+from reelstat.llm.simhash import simhash_classes
 from reelstat.llm.url_rules import Rule, judge_urls
+from reelstat.llm.whitening import whitened_embeddings
 from reelstat.sources.tables import read_table
 
 URL_RULES = [
@@ -84,3 +87,19 @@ def passages_in_several_documents(spark: SparkSession, folder: str) -> DataFrame
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens stand in sequences of 2048."""
     return pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def documents_by_simhash(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its SimHash and the least id among those that near fingerprints lead to."""
+    return simhash_classes(read_table(spark, folder, "documents"))
+
+
+def filters_in_every_order(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document filter removes, finds gone or takes alone, by language and order of the filters."""
+    return filter_interactions(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every usable embedding."""
+    found = whitened_embeddings(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
