@@ -53,11 +53,15 @@ class CleaningRules:
 
     ``low`` and ``high`` bound valid ratings, both inclusive; off-grid values
     such as 3.3 are valid.  ``partition_column`` names the silver partition.
+    ``required`` columns must have a value; a NaN rating is none.  Dates and years
+    are those of the calendar in ``time_zone``, whatever the session's own is.
     """
 
     low: float = 0.5
     high: float = 5.0
     partition_column: str = "rating_year"
+    required: tuple[str, ...] = ("user_id", "movie_id", "rating")
+    time_zone: str = "UTC"
 
 
 @dataclass(frozen=True)

@@ -13,16 +13,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.config import RankingRules
-from reelstat.operators import audiences, cleaning, feed, integrity, profiles, ranking, sketches, timelines
+from reelstat.config import CleaningRules, RankingRules
+from reelstat.operators import asof, audiences, cleaning, feed, integrity, profiles, ranking, sketches, timelines
 from reelstat.plans.files import csv_bronze_to_silver as _csv_bronze_to_silver
 from reelstat.plans.files import files_to_gold, ingest_files
 from reelstat.plans.gold import silver_to_gold as _silver_to_gold
 from reelstat.plans.silver import bronze_to_silver as _bronze_to_silver
+from reelstat.plans.silver import without_mistaken_times
 from reelstat.session import new_work_dir
 from reelstat.sources import csv_lines
 from reelstat.sources.parquet_io import read_silver, read_year, write_partitioned
-from reelstat.sources.tables import read_movies, read_rating_lines, read_ratings
+from reelstat.sources.tables import read_movies, read_panel, read_rating_lines, read_ratings
 
 RULES = RankingRules()
 
@@ -31,6 +32,10 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_ratings(read_ratings(spark, folder))
 
 
+def _votes(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.clean_votes(read_ratings(spark, folder))
+
+
 def _movies(spark: SparkSession, folder: str) -> DataFrame:
     return read_movies(spark, folder)
 
@@ -87,7 +92,7 @@ def silver_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def ratings_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Clean ratings per rating year, the null year as its own row."""
-    return _clean(spark, folder).groupBy("rating_year").agg(F.count(F.lit(1)).alias("n_ratings"))
+    return _votes(spark, folder).groupBy("rating_year").agg(F.count(F.lit(1)).alias("n_ratings"))
 
 
 def ratings_of_year(spark: SparkSession, folder: str, year: int = 2016) -> DataFrame:
@@ -104,6 +109,16 @@ def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     return run.silver
 
 
+PANEL_RULES = CleaningRules(required=("user_id", "movie_id", "rating", "rated_at"), time_zone="Europe/Paris")
+
+
+def panel_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The viewing panel's silver by its members' own calendar days; rows without a true time are dropped."""
+    root = new_work_dir(spark, "panel")
+    bronze = without_mistaken_times(read_panel(spark, folder))
+    return _bronze_to_silver(spark, bronze, f"{root}/silver", PANEL_RULES, audit_path=f"{root}/audit").silver
+
+
 def silver_from_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     """One silver table from the landing feed and the uploaded CSV files together."""
     feed_rows = read_ratings(spark, folder)
@@ -121,7 +136,7 @@ def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct unknown movie ids among clean ratings, with their rating counts."""
-    return integrity.orphan_keys(_clean(spark, folder), _movies(spark, folder))
+    return integrity.orphan_keys(_votes(spark, folder), _movies(spark, folder))
 
 
 def drop_orphans(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +146,7 @@ def drop_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue movies without any clean rating."""
-    return integrity.unrated_movies(_clean(spark, folder), _movies(spark, folder))
+    return integrity.unrated_movies(_votes(spark, folder), _movies(spark, folder))
 
 
 def catalogue_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,60 +159,60 @@ def catalogue_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def movie_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded mean and vote count per movie, unknown movies included."""
-    return ranking.movie_stats(_clean(spark, folder))
+    return ranking.movie_stats(_votes(spark, folder))
 
 
 def top_rated(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue movies with at least 50 clean ratings and their rounded mean."""
-    return ranking.top_rated(_clean(spark, folder), _movies(spark, folder), RULES)
+    return ranking.top_rated(_votes(spark, folder), _movies(spark, folder), RULES)
 
 
 def top_rated_top10(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-rated catalogue movies with their position."""
-    return profiles.best_rated(ranking.top_rated(_clean(spark, folder), _movies(spark, folder), RULES), 10)
+    return profiles.best_rated(ranking.top_rated(_votes(spark, folder), _movies(spark, folder), RULES), 10)
 
 
 def enrich_top_rated(spark: SparkSession, folder: str) -> DataFrame:
     """Best-rated movies with title and genres, the catalogue broadcast after a size check."""
     movies = _movies(spark, folder)
-    return ranking.enrich(ranking.top_rated(_clean(spark, folder), movies, RULES), movies)
+    return ranking.enrich(ranking.top_rated(_votes(spark, folder), movies, RULES), movies)
 
 
 def enrich_sort_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The same enrichment by sort-merge join, for a catalogue too large to broadcast."""
     movies = _movies(spark, folder)
-    return ranking.enrich(ranking.top_rated(_clean(spark, folder), movies, RULES), movies, "merge")
+    return ranking.enrich(ranking.top_rated(_votes(spark, folder), movies, RULES), movies, "merge")
 
 
 def explode_genres(spark: SparkSession, folder: str) -> DataFrame:
     """One row per genre of each enriched best-rated movie."""
     movies = _movies(spark, folder)
-    return ranking.explode_genres(ranking.enrich(ranking.top_rated(_clean(spark, folder), movies, RULES), movies))
+    return ranking.explode_genres(ranking.enrich(ranking.top_rated(_votes(spark, folder), movies, RULES), movies))
 
 
 def top_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     """The three best-rated movies of each genre."""
-    return ranking.gold_tables(_clean(spark, folder), _movies(spark, folder), RULES)["top_per_genre"]
+    return ranking.gold_tables(_votes(spark, folder), _movies(spark, folder), RULES)["top_per_genre"]
 
 
 def weighted_top_rated(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue movies with at least 50 clean ratings and their vote-weighted mean."""
-    return ranking.weighted_top_rated(_clean(spark, folder), _movies(spark, folder), RULES)
+    return ranking.weighted_top_rated(_votes(spark, folder), _movies(spark, folder), RULES)
 
 
 def release_year_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per release year read from titles: catalogue movies, rated movies, ratings and mean."""
-    return profiles.release_year_profile(_clean(spark, folder), _movies(spark, folder))
+    return profiles.release_year_profile(_votes(spark, folder), _movies(spark, folder))
 
 
 def divisive_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue movies with both low and high votes, by the smaller of the two shares."""
-    return audiences.divisive_movies(_clean(spark, folder), _movies(spark, folder))
+    return audiences.divisive_movies(_votes(spark, folder), _movies(spark, folder))
 
 
 def movies_liked_together(spark: SparkSession, folder: str) -> DataFrame:
     """For each well-liked movie, the ten most liked by the same users."""
-    return audiences.movies_liked_together(_clean(spark, folder), _movies(spark, folder))
+    return audiences.movies_liked_together(_votes(spark, folder), _movies(spark, folder))
 
 
 def ranking_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,12 +222,12 @@ def ranking_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_rated_top10(spark: SparkSession, folder: str) -> DataFrame:
     """The ten catalogue movies with the most clean ratings."""
-    return profiles.most_rated(_clean(spark, folder), _movies(spark, folder), 10)
+    return profiles.most_rated(_votes(spark, folder), _movies(spark, folder), 10)
 
 
 def top_rated_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """The three best-rated catalogue movies of each rating year."""
-    return profiles.top_rated_per_year(_clean(spark, folder), _movies(spark, folder), RULES)
+    return profiles.top_rated_per_year(_votes(spark, folder), _movies(spark, folder), RULES)
 
 
 # Gold layer and whole jobs ----------------------------------------------------------------
@@ -282,42 +297,42 @@ def rating_lines_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: clean rating count, mean, first and last rating dates."""
-    return profiles.user_activity(_clean(spark, folder))
+    return profiles.user_activity(_votes(spark, folder))
 
 
 def rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Clean ratings per distinct value."""
-    return profiles.rating_histogram(_clean(spark, folder))
+    return profiles.rating_histogram(_votes(spark, folder))
 
 
 def movie_rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Clean ratings per catalogue movie and value."""
-    return profiles.movie_rating_histogram(_clean(spark, folder), _movies(spark, folder))
+    return profiles.movie_rating_histogram(_votes(spark, folder), _movies(spark, folder))
 
 
 def monthly_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly ratings, raters, movies and mean."""
-    return profiles.monthly_ratings(_clean(spark, folder))
+    return profiles.monthly_ratings(_votes(spark, folder))
 
 
 def genre_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre: rated movies, ratings and their mean."""
-    return profiles.genre_summary(_clean(spark, folder), _movies(spark, folder))
+    return profiles.genre_summary(_votes(spark, folder), _movies(spark, folder))
 
 
 def user_genre_preferences(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and genre: ratings of catalogue movies in the genre and their mean."""
-    return profiles.user_genre_preferences(_clean(spark, folder), _movies(spark, folder))
+    return profiles.user_genre_preferences(_votes(spark, folder), _movies(spark, folder))
 
 
 def movie_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per catalogue movie and rating year: ratings and mean."""
-    return profiles.movie_rating_trend(_clean(spark, folder), _movies(spark, folder))
+    return profiles.movie_rating_trend(_votes(spark, folder), _movies(spark, folder))
 
 
 def genre_trend_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre and rating year: rated movies, clean ratings and their mean."""
-    return profiles.genre_trend_per_year(_clean(spark, folder), _movies(spark, folder))
+    return profiles.genre_trend_per_year(_votes(spark, folder), _movies(spark, folder))
 
 
 def genre_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,7 +342,7 @@ def genre_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def skewed_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Movies holding at least 1% of clean ratings."""
-    return feed.skewed_movies(_clean(spark, folder), 0.01)
+    return feed.skewed_movies(_votes(spark, folder), 0.01)
 
 
 def rerated_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,6 +370,21 @@ def rater_retention(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.rater_retention(read_ratings(spark, folder), "Europe/Paris")
 
 
+def rating_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating event with what was known of its movie and its user just before."""
+    return asof.rating_features(read_ratings(spark, folder))
+
+
+def monthly_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-rated movies as they stood at the start of each month."""
+    return asof.monthly_charts(read_ratings(spark, folder), _movies(spark, folder))
+
+
+def core_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of the feed and the panel in which every user and movie has at least twenty."""
+    return audiences.core_ratings(cleaning.clean_votes(read_ratings(spark, folder).unionByName(read_panel(spark, folder))))
+
+
 def late_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings that reached the feed more than a week after they were made."""
     return feed.late_ratings(read_ratings(spark, folder), 7)
@@ -370,17 +400,22 @@ def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFr
 
 def approx_distinct_users_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct raters per rating year."""
-    return sketches.approx_distinct_users_per_year(_clean(spark, folder))
+    return sketches.approx_distinct_users_per_year(_votes(spark, folder))
+
+
+def genre_year_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings and estimated users per genre and year, with totals over either and both."""
+    return sketches.genre_year_totals(_votes(spark, folder), _movies(spark, folder))
 
 
 def approx_median_rating_per_movie(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median clean rating per catalogue movie."""
-    return sketches.approx_median_per_movie(_clean(spark, folder), _movies(spark, folder))
+    return sketches.approx_median_per_movie(_votes(spark, folder), _movies(spark, folder))
 
 
 def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate deciles of clean rating values."""
-    return sketches.approx_quantiles(_clean(spark, folder))
+    return sketches.approx_quantiles(_votes(spark, folder))
 
 
 def approx_heavy_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,7 +430,7 @@ HELD_OUT_FROM = 1704067200
 
 
 def _linked(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.drop_orphans(_clean(spark, folder), _movies(spark, folder))
+    return integrity.drop_orphans(_votes(spark, folder), _movies(spark, folder))
 
 
 def predict_held_out_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The rules run in this order, which the audit counts depend on:
 
-1. derive ``rating_date`` and ``rating_year`` (UTC) from ``rated_at``;
-2. drop rows whose user, movie or rating is null, or whose rating is NaN;
+1. derive ``rating_date`` and ``rating_year`` (by default in UTC) from ``rated_at``;
+2. drop rows that lack a required value: by default a user, a movie, or a rating that is a number;
 3. keep one row per (user_id, movie_id): the latest ``rated_at`` (null counts as
    earliest), then the higher rating, then the earlier ``ingested_at``;
 4. drop that row unless its rating lies in the closed valid range.
@@ -18,7 +18,8 @@ of times never lands whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,15 +30,10 @@ from reelstat.functions.calendar import with_calendar
 _DEFAULT = CleaningRules()
 
 
-def is_complete() -> Column:
-    """True when user, movie and rating are present and the rating is a number."""
-    rating = F.col("rating")
-    return (
-        F.col("user_id").isNotNull()
-        & F.col("movie_id").isNotNull()
-        & rating.isNotNull()
-        & ~F.isnan(rating)
-    )
+def is_complete(required: Sequence[str] = _DEFAULT.required) -> Column:
+    """True when every required column has a value; a rating must be a number."""
+    found = [F.col(c).isNotNull() & ~F.isnan(c) if c == "rating" else F.col(c).isNotNull() for c in required]
+    return functools.reduce(Column.__and__, found)
 
 
 def in_range(rules: CleaningRules = _DEFAULT) -> Column:
@@ -46,9 +42,9 @@ def in_range(rules: CleaningRules = _DEFAULT) -> Column:
     return rating.isNotNull() & ~F.isnan(rating) & rating.between(rules.low, rules.high)
 
 
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Keep rows with a user, a movie and a usable rating; ``rated_at`` may be null."""
-    return df.where(is_complete())
+def drop_incomplete(df: DataFrame, required: Sequence[str] = _DEFAULT.required) -> DataFrame:
+    """Keep rows with all required values: by default a user, a movie and a usable rating."""
+    return df.where(is_complete(required))
 
 
 def keep_in_range(df: DataFrame, rules: CleaningRules = _DEFAULT) -> DataFrame:
@@ -68,22 +64,26 @@ def winner_order(columns: Sequence[str]) -> list[Column]:
     return order
 
 
-def latest_per_pair(df: DataFrame, keys: Sequence[str] = PAIR_KEY) -> DataFrame:
+def latest_per_pair(
+    df: DataFrame, keys: Sequence[str] = PAIR_KEY, where: Column | None = None, totals: Mapping[str, Column] | None = None
+) -> DataFrame:
     """One row per key: the latest rating row, by :func:`winner_order`.
 
     Planned as a partial aggregation before the shuffle on the key, then a
-    final one after it.  Identical rows tie and any one of them survives.
+    final one after it.  Identical rows tie and any one of them survives.  With
+    ``where``, only rows for which it is true compete, and a key without any gets
+    nulls.  ``totals`` are further aggregates to add as columns.
     """
     columns = df.columns
     order = winner_order(columns)
     in_order = ["rated_at", "rating"]
     rest = [c for c in columns if c not in keys and c not in in_order]
-    best = F.max(
-        F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(order)], *[F.col(c).alias(c) for c in rest])
-    ).alias("_best")
+    row = F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(order)], *[F.col(c).alias(c) for c in rest])
+    best = F.max(row if where is None else F.when(where, row)).alias("_best")
+    totals = totals or {}
     picked = {"rated_at": F.col("_best._k0"), "rating": F.col("_best._k1")}
-    return df.groupBy(*keys).agg(best).select(
-        *[F.col(c) if c in keys else picked[c].alias(c) if c in picked else F.col(f"_best.{c}").alias(c) for c in columns]
+    return df.groupBy(*keys).agg(best, *[c.alias(name) for name, c in totals.items()]).select(
+        *[F.col(c) if c in keys else picked[c].alias(c) if c in picked else F.col(f"_best.{c}").alias(c) for c in columns], *totals
     )
 
 
@@ -98,7 +98,18 @@ def clean_ratings(df: DataFrame, rules: CleaningRules = _DEFAULT) -> DataFrame:
     The calendar columns depend on each row alone, so they are derived after
     deduplication: the same rows result, and the shuffle carries two fewer columns.
     """
-    return keep_in_range(with_calendar(deduplicate(df)), rules)
+    latest = latest_per_pair(drop_incomplete(df, rules.required))
+    return keep_in_range(with_calendar(latest, time_zone=rules.time_zone), rules)
+
+
+def clean_votes(df: DataFrame, rules: CleaningRules = _DEFAULT) -> DataFrame:
+    """The rows of :func:`clean_ratings` without their ``ingested_at``, for statistics.
+
+    Rows of a pair that tie in all but their arrival are the same vote, so arrival times
+    need not be read, compared or shuffled.
+    """
+    votes = df.select(*PAIR_KEY, "rating", "rated_at")
+    return clean_ratings(votes, rules)
 
 
 STEPS = ["raw", "complete", "deduplicated", "in_range"]

@@ -341,3 +341,69 @@ SELECT movie_id, title, TRY_CAST(nullif(regexp_extract(title, '\(([0-9]{4})\)$',
        coalesce(listed.genres, []) AS genres, n_titles
 FROM named LEFT JOIN listed USING (movie_id)
 """
+
+_TIMED = """
+SELECT DISTINCT user_id, movie_id, rating, rated_at, ingested_at FROM ratings
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5.0 AND rated_at >= 0 AND rated_at <= epoch(ingested_at)
+"""
+
+RATING_FEATURES = f"""
+WITH events AS (SELECT *, row_number() OVER () AS id FROM ({_TIMED})),
+of_movie AS (
+  SELECT e.id, count(*) AS votes, sum(k.rating) / count(*) AS mean
+  FROM events e JOIN events k ON k.movie_id = e.movie_id AND epoch_us(k.ingested_at) < e.rated_at * 1000000 GROUP BY e.id
+), of_user AS (
+  SELECT e.id, count(*) AS votes, sum(k.rating) / count(*) AS mean
+  FROM events e JOIN events k ON k.user_id = e.user_id AND epoch_us(k.ingested_at) < e.rated_at * 1000000 GROUP BY e.id
+)
+SELECT user_id, movie_id, rating, rated_at, ingested_at, coalesce(m.votes, 0) AS movie_votes, m.mean AS movie_mean,
+       coalesce(u.votes, 0) AS user_votes, u.mean AS user_mean
+FROM events LEFT JOIN of_movie m USING (id) LEFT JOIN of_user u USING (id)
+"""
+
+MONTHLY_CHARTS = f"""
+WITH months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(ingested_at)) + INTERVAL 1 MONTH, max(ingested_at), INTERVAL 1 MONTH)) AS DATE) AS chart_month FROM ratings
+), votes AS (
+  SELECT chart_month, user_id, movie_id, rating FROM months JOIN ratings ON ingested_at < chart_month WHERE {_COMPLETE}
+  QUALIFY row_number() OVER (PARTITION BY chart_month, user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC, ingested_at) = 1
+), rated AS (
+  SELECT chart_month, movie_id, {_MEAN} AS avg_rating, count(*) AS n_votes FROM votes
+  WHERE rating BETWEEN 0.5 AND 5.0 AND movie_id IN (SELECT movie_id FROM movies) GROUP BY ALL HAVING count(*) >= 50
+), charts AS (
+  SELECT *, row_number() OVER (PARTITION BY chart_month ORDER BY avg_rating DESC, n_votes DESC, movie_id) AS position FROM rated QUALIFY position <= 10
+)
+SELECT c.chart_month, CAST(c.position AS INTEGER) AS position, c.movie_id, c.avg_rating, c.n_votes, CAST(p.position AS INTEGER) AS previous_position,
+       count(*) OVER (PARTITION BY c.movie_id ORDER BY c.chart_month) AS months_charted
+FROM charts c LEFT JOIN charts p ON p.movie_id = c.movie_id AND p.chart_month = c.chart_month - INTERVAL 1 MONTH
+"""
+
+_PANEL_TIMES = """FROM (
+  SELECT user_id, movie_id, rating, ingested_at, CASE WHEN rated_at >= 0 AND rated_at <= epoch(ingested_at) THEN rated_at END AS rated_at FROM panel_ratings
+) WHERE rated_at IS NOT NULL
+"""
+_PARIS_DATE = "CAST(timezone('Europe/Paris', to_timestamp(rated_at)) AS DATE)"
+PANEL_SILVER = CLEAN_CTE.replace(_DATE, _PARIS_DATE).replace("FROM ratings", _PANEL_TIMES) + "SELECT * FROM clean"
+
+# Exact users, which the estimates are held against.
+GENRE_YEAR_USERS = CLEAN_CTE + """, lines AS (
+  SELECT user_id, rating_year, genre FROM linked JOIN movie_genre USING (movie_id) WHERE rating_year IS NOT NULL
+)
+SELECT genre, rating_year, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users FROM lines GROUP BY GROUPING SETS ((genre, rating_year), (genre))
+UNION ALL
+SELECT NULL, rating_year, count(*), count(DISTINCT user_id) FROM linked WHERE rating_year IS NOT NULL GROUP BY GROUPING SETS ((rating_year), ()) HAVING count(*) > 0
+"""
+
+ACTIVITY_SPELLS = """
+WITH active AS (
+  SELECT DISTINCT * FROM (SELECT user_id, movie_id, rating, rated_at, ingested_at FROM ratings UNION ALL SELECT user_id, movie_id, rating, rated_at, ingested_at FROM panel_ratings)
+  WHERE user_id IS NOT NULL AND rated_at >= 0 AND rated_at <= epoch(ingested_at)
+), steps AS (
+  SELECT user_id, rated_at, CASE WHEN rated_at - lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) <= 2592000 THEN 0 ELSE 1 END AS begins FROM active
+), numbered AS (
+  SELECT user_id, rated_at, CAST(sum(begins) OVER (PARTITION BY user_id ORDER BY rated_at ROWS UNBOUNDED PRECEDING) AS INTEGER) AS spell_no FROM steps
+)
+SELECT user_id, spell_no, min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at, count(*) AS n_rows FROM numbered GROUP BY ALL
+"""
+
+CORE_RATINGS_START = CLEAN_CTE.replace("FROM ratings", "FROM (SELECT * FROM ratings UNION ALL SELECT * FROM panel_ratings)") + "SELECT user_id, movie_id, rating FROM clean"

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstat.config import NO_GENRES
+from reelstat.functions.genres import genre_tokens
 from reelstat.operators.integrity import catalogue_keys
 
 #: A distinct-count sketch has two to this power of registers at most.
@@ -79,3 +81,26 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, counters: int =
 def heavy_movies(ratings: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Movies with at least ``min_share`` of the rows that name a movie: ``movie_id``, ``n_rows_est``."""
     return heavy_hitters(ratings, "movie_id", min_share).select("movie_id", F.col("n_est").cast("bigint").alias("n_rows_est"))
+
+
+def genre_year_totals(clean: DataFrame, movies: DataFrame) -> DataFrame:
+    """Ratings and estimated users per genre and year, per genre, per year and overall.
+
+    A total has null in place of what it sums over; a movie without genre counts only where
+    ``genre`` is null.  The feed is reduced once, to a count and a sketch of users per movie
+    and year.  Every line merges these, so a user counts once in each however many genres,
+    movies or years they rated.  Ratings without a year are left out.  Columns: ``genre``,
+    ``rating_year``, ``n_ratings``, ``n_users_est``.
+    """
+    per_movie = clean.where("rating_year IS NOT NULL").groupBy("movie_id", "rating_year").agg(
+        F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("user_id", DISTINCT_BITS).alias("users")
+    )
+    tokens = movies.select("movie_id", F.explode(genre_tokens(F.col("genres"))).alias("genre")).where(F.col("genre") != NO_GENRES)
+    lines = tokens.unionByName(movies.select("movie_id", F.lit(None).cast("string").alias("genre"))).distinct()
+    totals = F.explode(F.array(F.col("rating_year"), F.lit(None))).alias("rating_year")
+    return (
+        per_movie.join(lines, "movie_id")
+        .select("genre", totals, "n", "users")
+        .groupBy("genre", "rating_year")
+        .agg(F.sum("n").alias("n_ratings"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("n_users_est"))
+    )

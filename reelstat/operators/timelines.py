@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.config import PAIR_KEY, CleaningRules
+from reelstat.functions.calendar import MICROS_PER_DAY
 from reelstat.operators.cleaning import drop_incomplete, in_range
 
 #: Times from this value on are milliseconds given in place of seconds.
 LEAST_MILLISECONDS = 100_000_000_000
-MICROS_PER_DAY = 86_400_000_000
 
 
 def in_milliseconds(rated_at: Column) -> Column:

@@ -1,7 +1,9 @@
 """Bronze to silver: clean a ratings feed and store it partitioned by rating year.
 
 The cleaning funnel is observed while silver is written, so the audit costs no
-extra pass over the feed: Spark counts rows at each rule inside the write job.
+extra pass over the feed.  Every pair carries its row counts to the tasks that
+write it.  Spark counts what such a task observes once, even if it runs again after
+an executor was lost; what an earlier stage observes may count twice.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import types as T
 
 from reelstat.config import SILVER_SCHEMA, CleaningRules
 from reelstat.functions.calendar import with_calendar
-from reelstat.operators.cleaning import STEPS, drop_incomplete, keep_in_range, latest_per_pair
+from reelstat.operators.cleaning import STEPS, in_range, is_complete, latest_per_pair
 from reelstat.operators.timelines import in_milliseconds, with_true_times
 from reelstat.sources.parquet_io import read_silver, write_partitioned
 
@@ -44,24 +46,21 @@ def silver_schema_for(columns: list[str]) -> T.StructType:
     return T.StructType([f for f in SILVER_SCHEMA.fields if f.name in columns or f.name in ("rating_date", "rating_year")])
 
 
-def observed_cleaning(df: DataFrame, rules: CleaningRules = _DEFAULT) -> tuple[DataFrame, list[Observation]]:
-    """The cleaning chain with a row counter after each rule, filled in when an action runs."""
-    names = STEPS
-    obs = [Observation(f"cleaning_{n}") for n in names]
-    raw = df.observe(obs[0], F.count(F.lit(1)).alias("n"))
-    complete = drop_incomplete(raw).observe(obs[1], F.count(F.lit(1)).alias("n"))
-    deduped = latest_per_pair(complete).observe(obs[2], F.count(F.lit(1)).alias("n"))
-    clean = keep_in_range(with_calendar(deduped), rules).observe(obs[3], F.count(F.lit(1)).alias("n"))
-    return clean, obs
+def observed_cleaning(df: DataFrame, rules: CleaningRules = _DEFAULT) -> tuple[DataFrame, Observation]:
+    """The clean rows, spread for writing, and their funnel, filled in when an action runs."""
+    complete = F.when(is_complete(rules.required), F.lit(True))
+    pairs = latest_per_pair(df, where=complete, totals={"_raw": F.count(F.lit(1)), "_complete": F.count(complete)})
+    spread = with_calendar(pairs, time_zone=rules.time_zone).hint("rebalance", rules.partition_column)
+    found = Observation("cleaning")
+    counts = [F.sum("_raw"), F.sum("_complete"), F.count_if(F.col("_complete") > 0), F.count_if((F.col("_complete") > 0) & in_range(rules))]
+    counted = spread.observe(found, *[c.alias(step) for c, step in zip(counts, STEPS, strict=True)])
+    return counted.where(F.col("_complete") > 0).where(in_range(rules)).drop("_raw", "_complete"), found
 
 
-def funnel_table(spark: SparkSession, obs: list[Observation]) -> DataFrame:
+def funnel_table(spark: SparkSession, found: Observation) -> DataFrame:
     """The four-row funnel from the observed counts of a finished run."""
-    counts = [int(o.get.get("n", 0)) for o in obs]
-    rows = [
-        (i + 1, step, kept, 0 if i == 0 else counts[i - 1] - kept)
-        for i, (step, kept) in enumerate(zip(STEPS, counts))
-    ]
+    counts = [int(found.get.get(step) or 0) for step in STEPS]
+    rows = [(i + 1, step, kept, counts[max(i - 1, 0)] - kept) for i, (step, kept) in enumerate(zip(STEPS, counts, strict=True))]
     return spark.createDataFrame(rows, FUNNEL_SCHEMA)
 
 
@@ -84,10 +83,10 @@ def bronze_to_silver(
     ``audit_path``, the funnel and the rows per year read back from silver are
     written there (``funnel`` and ``rows_per_year``) as part of the run.
     """
-    clean, obs = observed_cleaning(bronze, rules)
-    write_partitioned(clean, silver_path, rules.partition_column)
+    clean, found = observed_cleaning(bronze, rules)
+    write_partitioned(clean, silver_path, rules.partition_column, spread=True)
     silver = read_silver(spark, silver_path, silver_schema_for(bronze.columns))
-    run = SilverRun(silver=silver, funnel=funnel_table(spark, obs), rows_per_year=rows_per_year(silver, rules.partition_column))
+    run = SilverRun(silver=silver, funnel=funnel_table(spark, found), rows_per_year=rows_per_year(silver, rules.partition_column))
     if audit_path is not None:
         root = audit_path.rstrip("/")
         run.funnel.coalesce(1).write.mode("overwrite").parquet(f"{root}/funnel")
@@ -97,6 +96,12 @@ def bronze_to_silver(
     return run
 
 
+def without_mistaken_times(ratings: DataFrame) -> DataFrame:
+    """``ratings`` with null in place of each ``rated_at`` that is negative or later than the row's arrival."""
+    right = (F.col("rated_at") >= 0) & (F.col("rated_at") <= F.unix_seconds("ingested_at"))
+    return ratings.withColumn("rated_at", F.when(right, F.col("rated_at")))
+
+
 def repair_times(
     spark: SparkSession,
     bronze: DataFrame,

@@ -20,15 +20,15 @@ from reelstat.config import SILVER_SCHEMA
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def write_partitioned(df: DataFrame, path: str, partition_column: str = "rating_year") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_column: str = "rating_year", spread: bool = False) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_column``, replacing every partition.
 
     The rows are rebalanced on the partition column first, so each task
     writes few year folders and adaptive execution splits a year holding a
-    large share of rows across several tasks.
+    large share of rows across several tasks; ``spread`` tells that this was done before.
     """
     (
-        df.hint("rebalance", partition_column)
+        (df if spread else df.hint("rebalance", partition_column))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(partition_column)

@@ -26,6 +26,11 @@ def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ratings").select(*RATING_COLUMNS)
 
 
+def read_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The viewing panel's ratings, with the columns of the ratings feed."""
+    return read_table(spark, folder, "panel_ratings").select(*RATING_COLUMNS)
+
+
 def read_movies(spark: SparkSession, folder: str) -> DataFrame:
     """The movie catalogue: ``movie_id``, ``title``, ``genres``."""
     df = read_table(spark, folder, "movies")

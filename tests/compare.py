@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("ratings", "movies", "rating_lines")
+TABLES = ("ratings", "movies", "rating_lines", "panel_ratings")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
