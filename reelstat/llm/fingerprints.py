@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +23,8 @@ from reelstat.llm.words import WordHashes, hashed_words, in_slices, remembered,
 SCALE = 16
 #: Fewer hashes than this are made up from those above the bound.
 LEAST_HASHES = 128
+#: Characters whose shingles are held as arrays at once.
+CHARS_AT_ONCE = 1_000_000
 
 _ALL = 2**32 - 1
 _BOUND = 2**32 // SCALE - 1
@@ -43,11 +46,11 @@ def fingerprints_of(texts: list[str], hashes: WordHashes) -> list[str]:
     return made
 
 
-@F.pandas_udf(T.StringType())
-def fingerprint(text: pd.Series) -> pd.Series:
+@F.arrow_udf(T.StringType())
+def fingerprint(text: pa.Array) -> pa.Array:
     """The fingerprint of a whole text; a null text counts as empty."""
     hashes = remembered()
-    return pd.Series([x for _, run in in_slices(text.tolist()) for x in fingerprints_of(run, hashes)], dtype=object)
+    return pa.array([x for _, run in in_slices((t.as_py() for t in text), CHARS_AT_ONCE) for x in fingerprints_of(run, hashes)], pa.string())
 
 
 def _common(a: str, b: str) -> tuple[int, int, int]:

@@ -8,32 +8,39 @@ the length of the signature.  The earliest dart of each coordinate makes the
 signature; two documents agree on a coordinate with a probability equal to their
 weighted Jaccard similarity.
 
-Signatures are cut into bands.  Documents that share a band are not all paired with
-each other but with a few hubs of the band; their signatures, and near the threshold their texts,
-decide whether a link holds.  Linked documents form a class.  Where a band still
-holds several classes, its documents meet new hubs, until no two documents of
-different classes share a band without having been compared.
+Signatures are cut into bands, and documents that share a band are compared by their
+signatures.  A search goes from document to document and looks only at those that it has
+not reached, so a large group of copies costs little more than its size.  A band with more
+documents than one task should hold is cut into parts, and every two parts meet in a task of
+their own; no pair is left out.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.llm.components import components
+from reelstat.llm.hot_keys import look_up
 from reelstat.llm.words import WordHashes, hashed_words, in_slices, mix, remembered, shingles
 
 COORDINATES = 256
 BAND_BYTES = 8
 SIMILARITY = 0.8
-#: Signatures that show a similarity this near the threshold don't settle the case.
-DOUBT = 0.1
-#: Documents of a band that all others meet at first.
-FIRST_HUBS = 2
+#: Signatures of documents at the threshold show less than it by more than this once in twenty cases.
+SLACK = 0.04
+#: Documents in each part of a crowded band.
+TOGETHER = 4000
+#: Pairs of signatures held as arrays at once.
+PAIRS_AT_ONCE = 100_000
+#: Characters whose shingles are held as arrays at once.
+CHARS_AT_ONCE = 1_000_000
 
 _TURN = np.uint64(0x9E3779B97F4A7C15)
 _CELL = np.uint64(0xD6E8FEB86659FD93)
@@ -88,144 +95,114 @@ def weighted_shingles(texts: list[str], hashes: WordHashes) -> tuple[np.ndarray,
     return found[first], 1 + np.log(times), owner[first]
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = remembered()
-    for batch in batches:
-        for first, texts in in_slices(batch.column(1).to_pylist()):
-            signed = dart_signatures(*weighted_shingles(texts, hashes), len(texts))
-            yield pa.record_batch(
-                [batch.column(0).slice(first, len(texts)), pa.array([row.tobytes() for row in signed], pa.binary())], ["doc_id", "signature"]
-            )
+def packed(signatures: np.ndarray) -> np.ndarray:
+    """The lower half of every byte, two in one, which is enough to compare signatures."""
+    return (signatures[:, ::2] & 0x0F) | (signatures[:, 1::2] << 4)
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``signature`` of its whole text."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_sign, "doc_id long, signature binary")
+def estimated(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Similarities that packed signatures, as rows of 64-bit numbers, show for each other."""
+    differ = a ^ b
+    differ |= differ >> np.uint64(2)
+    differ |= differ >> np.uint64(1)
+    differ &= np.uint64(0x1111111111111111)
+    share = 1 - np.bitwise_count(differ).sum(axis=-1, dtype=np.int64) / COORDINATES
+    return (share - 1 / 16) / (1 - 1 / 16)  # half a byte agrees by chance once in 16
 
 
-def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = remembered()
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, COORDINATES) for i in (2, 3))
-        share = ((a == b).mean(axis=1) - 1 / 256) / (1 - 1 / 256)  # one byte agrees by chance once in 256
-        yield pa.record_batch([batch.column(0), batch.column(1), pa.array(share)], ["doc_id", "hub", "estimate"])
-
-
-def shared_bands(signed: DataFrame) -> DataFrame:
-    """``bucket`` and ``doc_id`` of every band that several documents have in common."""
-    buckets = F.transform(
-        F.sequence(F.lit(0), F.lit(COORDINATES // BAND_BYTES - 1)),
-        lambda i: F.xxhash64(i, F.substring("signature", i * BAND_BYTES + 1, F.lit(BAND_BYTES))),
-    )
-    rows = signed.select("doc_id", F.explode(buckets).alias("bucket"))
-    ends = rows.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    return rows.join(ends.where("low != high").select("bucket").checkpoint(), "bucket", "left_semi")
-
-
-def estimates(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs ``doc_id``, ``hub`` with the similarity that their signatures show."""
-    hub_side = signed.select(F.col("doc_id").alias("hub"), F.col("signature").alias("hub_signature"))
-    both = pairs.join(signed, "doc_id").join(hub_side, "hub").select("doc_id", "hub", "signature", "hub_signature")
-    return both.mapInArrow(_estimated, "doc_id long, hub long, estimate double")
-
-
-def _alike(least: float):
-    """Keep the pairs of texts whose sets of shingles have at least this Jaccard similarity."""
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = remembered()
+        for first, texts in in_slices((x.as_py() for x in batch.column(1)), CHARS_AT_ONCE):
+            elements, weights, owner = weighted_shingles(texts, hashes)
+            signed = dart_signatures(elements, weights, owner, len(texts))
+            worded = np.bincount(owner, minlength=len(texts)) > 0
+            # without words, only the same text is a copy
+            contents = [xxhash.xxh3_128_digest(row.tobytes() if w else text.strip().encode("utf-8", "surrogatepass")) for row, w, text in zip(signed, worded, texts, strict=True)]
+            bands = [row.view(np.int64) if w else None for row, w in zip(signed, worded, strict=True)]
+            short = [row.tobytes() for row in packed(signed)]
+            columns = [batch.column(0).slice(first, len(texts)), pa.array(contents, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(short, pa.binary())]
+            yield pa.record_batch(columns, ["doc_id", "content", "bands", "signature"])
 
-        def shingle_set(text: str | None) -> np.ndarray:
-            return np.unique(shingles(*hashed_words([text or ""], hashes))[0])
 
-        for batch in batches:
-            kept = []
-            for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = shingle_set(a.as_py()), shingle_set(b.as_py())
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                kept.append(common >= least * (len(a) + len(b) - common))
-            yield pa.record_batch([batch.column(0), batch.column(1)], ["doc_id", "hub"]).filter(pa.array(kept, pa.bool_()))
-
-    return keep
-
-
-def links(pairs: DataFrame, signed: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Those of the pairs ``doc_id``, ``hub`` whose documents are at least so similar.
-
-    Signatures settle the clear cases; where they come close to the threshold,
-    the shingles of both texts are compared.
-    """
-    pairs = estimates(pairs, signed).where(F.col("estimate") >= similarity - DOUBT).checkpoint()
-    close = F.col("estimate") < similarity + DOUBT
+def signatures(docs: DataFrame) -> DataFrame:
+    """``doc_id``, then of its whole text: ``content``, equal for copies, the ``bands``, and the packed ``signature``."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    compared = (
-        pairs.where(close)
-        .join(texts, "doc_id")
-        .join(texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text")), "hub")
-        .select("doc_id", "hub", "text", "hub_text")
-        .mapInArrow(_alike(similarity), "doc_id long, hub long")
-    )
-    return pairs.where(~close).select("doc_id", "hub").unionByName(compared)
-
-
-def _hubs(members: DataFrame, seats: int) -> DataFrame:
-    """Up to so many documents of every bucket, those with the most links first."""
-    seat = F.pmod(F.xxhash64("doc_id"), F.lit(seats)).alias("seat")
-    rank = F.struct("links", F.xxhash64("doc_id", F.lit(seats)).alias("place"), F.col("doc_id").alias("hub"), F.col("class_id").alias("hub_class"))
-    return members.groupBy("bucket", seat).agg(F.max(rank).alias("first")).select("bucket", "first.hub", "first.hub_class")
-
-
-def linked_documents(signed: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``node`` and ``component``, the least document that links lead to, without the least ones themselves.
-
-    ``signed`` holds one document per signature.  A hub leaves its bucket once all
-    others there have met it, and a bucket leaves when one class is left in it.
-    The number of hubs doubles each time, so few rounds settle a bucket of any size.
-    """
-    members = shared_bands(signed).select("bucket", "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("links")).checkpoint()
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found, seats = None, FIRST_HUBS
-    while True:
-        # only these are compared from here on; the other texts need not be shuffled again
-        left = members.select("doc_id").distinct()
-        signed, docs = (table.join(left, "doc_id", "left_semi").checkpoint() for table in (signed, docs))
-        hubs = _hubs(members, seats).checkpoint()
-        met = members.join(hubs, "bucket").where("class_id != hub_class")
-        pairs = met.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("hub")).distinct()
-        new = links(pairs, signed, docs, similarity).checkpoint()
-        if found is None:
-            found = components(new)
-        elif not new.isEmpty():
-            found = components(found.select(F.col("node").alias("doc_id"), F.col("component").alias("hub")).unionByName(new))
-        degrees = new.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("more"))
-        waiting = (
-            members.join(hubs.select("bucket", F.col("hub").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
-            .join(found.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-            .join(degrees, "doc_id", "left")
-            .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("class_id"), (F.col("links") + F.coalesce("more", F.lit(0))).alias("links"))
-            .checkpoint()
-        )
-        ends = waiting.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-        members = waiting.join(ends.where("low != high").select("bucket").checkpoint(), "bucket", "left_semi").checkpoint()
-        if members.isEmpty():
-            return found
-        seats *= 2
+    return texts.mapInArrow(_sign, "doc_id long, content binary, bands array<long>, signature binary")
+
+
+def together(signed: DataFrame, most: int = TOGETHER) -> DataFrame:
+    """``meeting``, ``doc_id`` and ``signature``: two documents with a band in common share a meeting."""
+    rows = signed.select("doc_id", F.posexplode("bands").alias("band", "value")).select("doc_id", F.xxhash64("band", "value").alias("bucket"))
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("*", F.ceil(F.col("n") / most).cast("int").alias("parts")).checkpoint()
+    members = look_up(rows, sizes, "bucket", "n", "doc_id").where("parts IS NOT NULL")
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    members = members.select("doc_id", "bucket", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    meeting = F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other"))
+    return members.select("doc_id", meeting.alias("meeting")).join(signed.select("doc_id", "signature"), "doc_id").select("meeting", "doc_id", "signature")
+
+
+def linked(signed: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of signatures and of alike ones: enough links to join all that alike ones lead to."""
+    left = np.arange(len(signed))
+    while len(left) > 1:
+        reached, left = left[:1], left[1:]
+        while len(reached) and len(left):
+            step = max(PAIRS_AT_ONCE // len(left), 1)
+            now, reached = reached[:step], reached[step:]
+            alike = np.concatenate([estimated(signed[now][:, None], signed[some][None]) for some in np.array_split(left, len(left) // PAIRS_AT_ONCE + 1)], axis=1) >= least
+            met = alike.any(axis=0)
+            yield now[alike[:, met].argmax(axis=0)], left[met]
+            reached, left = np.concatenate([reached, left[met]]), left[~met]
+
+
+def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Links between documents of the same meeting; these come in order, and a batch may end within one."""
+    held = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, COORDINATES // 16), np.uint64)]
+    for batch in itertools.chain(batches, [None]):
+        rows = held
+        if batch is not None and batch.num_rows:
+            signed = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
+            rows = [np.concatenate(x) for x in zip(held, [batch.column(0).to_numpy(), batch.column(1).to_numpy(), signed], strict=True)]
+        if not len(rows[0]):
+            continue
+        starts = np.flatnonzero(np.append(True, rows[0][1:] != rows[0][:-1]))
+        sizes = np.diff(np.append(starts, len(rows[0])))
+        if batch is not None:
+            held = [r[starts[-1] :] for r in rows]
+            starts, sizes = starts[:-1], sizes[:-1]
+        _, ids, signed = rows
+        pairs = starts[sizes == 2]
+        pairs = pairs[estimated(signed[pairs], signed[pairs + 1]) >= least]
+        found = [(ids[pairs], ids[pairs + 1])]
+        for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True):
+            found.extend((ids[start + a], ids[start + b]) for a, b in linked(signed[start : start + size], least))
+        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+        yield pa.record_batch([pa.array(a), pa.array(b)], ["doc_id", "other"])
+
+
+def near_links(signed: DataFrame, similarity: float = SIMILARITY, most: int = TOGETHER) -> DataFrame:
+    """Links between the documents of ``signed``, one for each signature: enough to join all that alike ones lead to."""
+    met = together(signed, most).repartition("meeting").sortWithinPartitions("meeting", "doc_id")
+    return met.mapInArrow(lambda batches: _compare(batches, similarity - SLACK), "doc_id long, other long")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id`` and ``class_id``, the least ``doc_id`` of its near duplicates.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  A null text
-    counts as empty, and documents without any word are copies of one another.
-    Rows that repeat a ``doc_id`` appear once per row and share a class only if
+    Signatures decide: of two documents exactly at the threshold 19 in 20 are linked, and
+    some a little below it.  ``docs`` has ``doc_id`` and ``text``; other columns are ignored.
+    A null text counts as empty; of texts without any letter or digit only equal ones are
+    copies.  Rows that repeat a ``doc_id`` appear once per row and share a class only if
     their texts do; a null ``doc_id`` gets a null class and joins no other.
     """
     signed = signatures(docs).checkpoint()
-    same = signed.groupBy("signature").agg(F.min("doc_id").alias("first")).where("first IS NOT NULL").checkpoint()
-    found = linked_documents(same.select(F.col("first").alias("doc_id"), "signature"), docs, similarity)
-    roots = same.join(found, same["first"] == found["node"], "left").select("signature", F.coalesce("component", "first").alias("root"))
-    return signed.join(roots, "signature", "left").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("root")).alias("class_id"))
+    same = signed.where("doc_id IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).checkpoint()
+    one = signed.join(same.select("content", F.col("first").alias("doc_id")), ["content", "doc_id"]).dropDuplicates(["doc_id"])
+    found = components(near_links(one.select("doc_id", "bands", "signature").checkpoint(), similarity))
+    roots = same.join(found, same["first"] == found["node"], "left").select("content", "n", F.coalesce("component", "first").alias("root")).checkpoint()
+    classes = look_up(signed.select("doc_id", "content"), roots, "content", "n", "doc_id")
+    return classes.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("root")).alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

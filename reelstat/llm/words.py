@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import xxhash
 
 SHINGLE_WORDS = 5
 #: Distinct words remembered by one Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 100
 #: Characters turned into arrays at once, which bounds a worker's memory.
 CHARS_AT_ONCE = 3_000_000
@@ -64,7 +64,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def in_slices(texts: Sequence[str | None], max_chars: int = CHARS_AT_ONCE) -> Iterator[tuple[int, list[str]]]:
+def in_slices(texts: Iterable[str | None], max_chars: int = CHARS_AT_ONCE) -> Iterator[tuple[int, list[str]]]:
     """Cut a batch of texts into runs of bounded length; yields each run with its first row."""
     first, run, chars = 0, [], 0
     for i, text in enumerate(texts):
