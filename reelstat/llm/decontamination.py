@@ -161,7 +161,7 @@ def _search(benchmark: Benchmark, least: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = remembered(TemplateWords)
         for batch in batches:
-            for first, texts in in_slices(batch.column(1).to_pylist()):
+            for first, texts in in_slices(t.as_py() for t in batch.column(1)):
                 found = list(benchmark.leaks(texts, hashes, least))
                 if found:
                     at, *columns = zip(*found, strict=True)

@@ -40,7 +40,7 @@ TOGETHER = 4000
 #: Pairs of signatures held as arrays at once.
 PAIRS_AT_ONCE = 100_000
 #: Characters whose shingles are held as arrays at once.
-CHARS_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 300_000
 
 _TURN = np.uint64(0x9E3779B97F4A7C15)
 _CELL = np.uint64(0xD6E8FEB86659FD93)

@@ -27,6 +27,8 @@ PARTS = 256
 #: Runs of text between spaces whose token ids a Python worker remembers.
 REMEMBERED_RUNS = 1_000_000
 RUNS_AT_ONCE = 1_000
+#: Characters whose new runs are tokenised together.
+CHARS_AT_ONCE = 3_000_000
 
 
 class TokenIds(dict):
@@ -63,7 +65,7 @@ def _cut(tokenizer_file: str, end_id: int, capacity: int, with_ids: bool):
         known = remembered(TokenIds, tokenizer_file)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            for first, texts in in_slices(batch.column(1).to_pylist()):
+            for first, texts in in_slices((t.as_py() for t in batch.column(1)), CHARS_AT_ONCE):
                 rows = []
                 split = [text.replace("\n", " ").split(" ") for text in texts]
                 known.learn(chain.from_iterable(split))

@@ -130,7 +130,7 @@ def train(docs: DataFrame, rejected: DataFrame, limit: int = TRAINING_DOCUMENTS)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = remembered(WordFeatures)
         for batch in batches:
-            found = [_damped_counts(text or "", words) for text in batch.column(1).to_pylist()]
+            found = [_damped_counts(text or "", words) for text in (t.as_py() for t in batch.column(1))]
             columns = [pa.array([x[i].tobytes() for x in found], pa.binary()) for i in (0, 1)]
             yield pa.record_batch([batch.column(0), *columns], ["rejected", "features", "counts"])
 

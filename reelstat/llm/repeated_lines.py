@@ -44,7 +44,7 @@ def _long_enough(key: bytes) -> bool:
 
 def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, texts in in_slices(batch.column(1).to_pylist()):
+        for first, texts in in_slices(t.as_py() for t in batch.column(1)):
             owners, found = [], []
             for i, text in enumerate(texts, first):
                 keys = {key for key in map(line_key, text.encode().split(b"\n")) if _long_enough(key)}

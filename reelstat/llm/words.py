@@ -17,10 +17,13 @@ import xxhash
 
 SHINGLE_WORDS = 5
 #: Distinct words remembered by one Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 LONGEST_REMEMBERED = 100
 #: Characters turned into arrays at once, which bounds a worker's memory.
-CHARS_AT_ONCE = 3_000_000
+CHARS_AT_ONCE = 1_000_000
+
+#: Each text counts as so many characters more, for what is kept of it whatever its length.
+TEXT_COST = 300
 
 _NOT_WORD = re.compile(r"[\W_]+")
 _PAD = np.uint64(0x9E3779B97F4A7C15)
@@ -69,11 +72,12 @@ def in_slices(texts: Iterable[str | None], max_chars: int = CHARS_AT_ONCE) -> It
     first, run, chars = 0, [], 0
     for i, text in enumerate(texts):
         text = text or ""
-        if run and chars + len(text) > max_chars:
+        size = len(text) + TEXT_COST
+        if run and chars + size > max_chars:
             yield first, run
             first, run, chars = i, [], 0
         run.append(text)
-        chars += len(text)
+        chars += size
     if run:
         yield first, run
 
