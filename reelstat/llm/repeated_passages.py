@@ -1,15 +1,18 @@
 """Passages of fifty words or more that other documents hold too, word for word or nearly.
 
-A hash function orders a text's five-word shingles.  The least shingle of a run
-stays the least while the run grows up to the next smaller one on either side, so
-a Cartesian tree over the shingles groups all long runs into a few compact
-windows, one per tree node, whose runs share the node's min-hash.  Two documents
-that share a passage have windows with the same min-hash in it, whatever stands
-around the passage.
-
-Windows with the same min-hash meet in the shuffle.  Each carries a short sketch
-of the words around its least shingle, and windows next to each other in the order
-of these words are compared: that verifies a passage without fetching its text.
+Hash functions order a text's five-word shingles.  The least shingle of a run stays
+the least while the run grows up to the next smaller one on either side, so a Cartesian
+tree over the shingles groups all long runs into a few compact windows, one per tree
+node, whose runs share the node's min-hash.  Two documents that share a passage have
+windows with the same min-hash in it, whatever stands around the passage.
+
+Each window carries a sketch of the words around its least shingle, two bits a word.
+Windows with the same min-hash meet in the shuffle and are grouped by hashes over
+intervals of these words, so that all that share an interval find each other in one sort,
+however many there are and whatever else shares the min-hash.  Windows left over are
+grouped again with each word in turn left out, which finds passages that differ by a word
+changed, put in or missing.  The sketches then verify how far the passage goes, and the
+intervals found under all hash functions are joined into passages.
 """
 
 from __future__ import annotations
@@ -25,20 +28,28 @@ from pyspark.sql import functions as F
 from reelstat.llm.words import SHINGLE_WORDS, hashed_words, in_slices, mix, remembered
 
 LEAST_WORDS = 50
-FUNCTIONS = 2
-#: A sketch has four bits for every two words; so many pairs of words to each side.
-PAIRS = LEAST_WORDS // 2 + 1
-#: An edit within a passage counts as one if so many equal pairs follow it.
-PAIRS_PAST_EDIT = 3
-#: Windows that share a min-hash first meet within one of so many parts.
-PARTS = 8
-#: Neighbours compared in the order of the sketches.
-NEIGHBOURS = 3
+FUNCTIONS = 3
+#: Words in a sketch to each side of the least shingle.
+SIDE = LEAST_WORDS - SHINGLE_WORDS + 1
+#: Intervals of equal words begin at every fifth word, so they may be four words shorter than a passage.
+STEP = 5
+INTERVAL = LEAST_WORDS - SHINGLE_WORDS - STEP + 1
+#: The same for intervals with one word left out, and for the equal words next to the shingle that these need.
+EDIT_STEP = 8
+EDIT_INTERVAL = LEAST_WORDS - SHINGLE_WORDS - EDIT_STEP
+SEED = LEAST_WORDS // 2 - SHINGLE_WORDS - STEP + 1
+#: A passage goes on past an edit if so many equal words follow it.
+WORDS_PAST_EDIT = 6
+#: Windows compared at once, and hashes of intervals sorted at once.
+TOGETHER = 60_000
+KEYS_AT_ONCE = 2_000_000
 
 _FUNCTION = np.uint64(0xC2B2AE3D27D4EB4F)
 _FUNCTION_STEPS = np.arange(1, FUNCTIONS + 1, dtype=np.uint64) * _FUNCTION
 _HIDDEN = np.uint64(2**64 - 1)
 _NO_ID = -(2**63)
+_SKETCH_BYTES = SIDE // 2 + 1
+_CODES = mix(np.arange(1, 4 * (2 * SIDE + 2) + 1, dtype=np.uint64) * _FUNCTION).reshape(-1, 4)
 _SCHEMA = "min_hash long, doc_id long, center int, sketch binary, before int, after int, other_id long, settled boolean"
 _COLUMNS = ["min_hash", "doc_id", "center", "sketch", "before", "after", "other_id", "settled"]
 
@@ -78,25 +89,61 @@ def compact_windows(hashes: np.ndarray, owner: np.ndarray, width: int) -> tuple[
     return nodes, first, last
 
 
-def _sketches(words: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> list[bytes]:
-    """Words from ``at`` onward, then words before it, nearest first; ``low`` and ``high`` bound the window."""
-    steps = 2 * np.arange(PAIRS)
-    places = np.concatenate([at[:, None] + steps, at[:, None] - steps - 2], axis=1)
-    inside = (places >= low[:, None]) & (places + 1 < high[:, None])
-    places = np.where(inside, places, 0)
-    pairs = mix(words[places] + mix(words[np.minimum(places + 1, len(words) - 1)])) >> np.uint64(60)
-    # beyond the window: bits that differ from one window to the next
-    column = np.arange(2 * PAIRS, dtype=np.uint64) * _FUNCTION
-    outside = mix(mix(at.astype(np.uint64) + words[low])[:, None] + column) >> np.uint64(60)
-    half = np.where(inside, pairs, outside).astype(np.uint8)
-    return [row.tobytes() for row in half[:, 0::2] << 4 | half[:, 1::2]]
+def _sketches(words: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Two bits for each word around the shingles ``at``, then how many words of the text follow, up to ``SIDE``.
+
+    ``low`` and ``high`` bound the text; places beyond it get bits that differ from one window to the next.
+    """
+    places = at[:, None] + np.concatenate([np.arange(-SIDE, 0), np.arange(SIDE) + SHINGLE_WORDS])
+    inside = (places >= low[:, None]) & (places < high[:, None])
+    beyond = mix(words[low] + at.astype(np.uint64) * _FUNCTION)[:, None] + places.astype(np.uint64)
+    bits = (np.where(inside, words[np.where(inside, places, 0)], mix(beyond)) >> np.uint64(62)).astype(np.uint8)
+    packed = bits[:, ::4] | bits[:, 1::4] << 2 | bits[:, 2::4] << 4 | bits[:, 3::4] << 6
+    room = np.minimum(high - at - SHINGLE_WORDS, SIDE).astype(np.uint8)
+    return np.concatenate([packed, room[:, None]], axis=1)
+
+
+class _Windows:
+    """Columns of windows as arrays."""
+
+    def __init__(self, *columns: np.ndarray):
+        self.key, self.id, self.center, self.sketch, self.before, self.after, self.other = columns
+
+    @classmethod
+    def new(cls, key: np.ndarray, ids: np.ndarray, center: np.ndarray, sketch: np.ndarray) -> _Windows:
+        none = np.zeros(len(key), np.int32)
+        return cls(key, ids, center, sketch, none, none, np.zeros(len(key), np.int64))
+
+    @classmethod
+    def read(cls, batch: pa.RecordBatch) -> _Windows:
+        key, ids, center, sketch, before, after, other = batch.columns[:7]
+        rows = np.frombuffer(b"".join(sketch.to_pylist()), np.uint8).reshape(-1, _SKETCH_BYTES)
+        return cls(key.to_numpy(), ids.to_numpy(), center.to_numpy(), rows, before.to_numpy(), after.to_numpy(), other.to_numpy())
+
+    @classmethod
+    def joined(cls, parts: list[_Windows]) -> _Windows:
+        return cls(*(np.concatenate(x) for x in zip(*(p.columns() for p in parts), strict=True)))
+
+    def columns(self) -> list[np.ndarray]:
+        return [self.key, self.id, self.center, self.sketch, self.before, self.after, self.other]
 
+    def take(self, rows: np.ndarray | slice) -> _Windows:
+        return _Windows(*(c[rows] for c in self.columns()))
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def batch(self, settled: np.ndarray) -> pa.RecordBatch:
+        ends = np.arange(len(self.key) + 1, dtype=np.int32) * _SKETCH_BYTES
+        data = pa.py_buffer(np.ascontiguousarray(self.sketch).tobytes())
+        sketch = pa.Array.from_buffers(pa.binary(), len(self.key), [None, pa.py_buffer(ends.tobytes()), data])
+        rest = [pa.array(c) for c in (self.before, self.after, self.other, settled)]
+        return pa.record_batch([pa.array(self.key), pa.array(self.id), pa.array(self.center), sketch, *rest], _COLUMNS)
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[_Windows]:
     hashes = remembered()
     width = LEAST_WORDS - SHINGLE_WORDS + 1
     for batch in batches:
-        for first, texts in in_slices(batch.column(1).to_pylist()):
+        ids = batch.column(0).to_numpy()
+        for first, texts in in_slices(x.as_py() for x in batch.column(1)):
             words, starts = hashed_words(texts, hashes)
             n = len(words) - SHINGLE_WORDS + 1
             if n < width:
@@ -112,92 +159,201 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for function in range(FUNCTIONS):
                 ranked = mix(shingle + _FUNCTION_STEPS[function])
                 ranked[again] = _HIDDEN
-                nodes, low, high = compact_windows(ranked, owner, width)
+                nodes = compact_windows(ranked, owner, width)[0]
                 places, texts_of = at[nodes], owner[nodes]
-                none = pa.array(np.zeros(len(nodes), np.int32))
-                yield pa.record_batch(
-                    [
-                        pa.array((ranked[nodes] + np.uint64(function)).view(np.int64)),
-                        batch.column(0).take(pa.array(texts_of + first)),
-                        pa.array((places - starts[texts_of]).astype(np.int32)),
-                        pa.array(_sketches(words, places, at[low], at[high] + SHINGLE_WORDS), pa.binary()),
-                        none,
-                        none,
-                        pa.array(np.zeros(len(nodes), np.int64)),
-                        pa.array(np.zeros(len(nodes), bool)),
-                    ],
-                    _COLUMNS,
-                )
-
-
-def _reach(same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of words up to the first that differs, and up to the second if enough of them lie between."""
-    wrong = np.cumsum(~same, axis=1)
-    exact, past = (wrong < 1).sum(axis=1), (wrong < 2).sum(axis=1)
-    return exact, np.where(past - exact - 1 >= PAIRS_PAST_EDIT, past, exact)
-
-
-def _shared(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words before and after the centre that two sketches share, but for one pair; zeros if they are too few."""
-    same = a == b
-    after, after_all = _reach(same[:, :PAIRS])
-    before, before_all = _reach(same[:, PAIRS:])
-    right = after_all + before >= after + before_all
-    edited = np.where(right, after_all > after, before_all > before)
-    after, before = np.where(right, after_all, after), np.where(right, before, before_all)
-    enough = after + before - edited >= LEAST_WORDS // 2
-    return 2 * before * enough, 2 * after * enough
-
-
-def _compared(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Note with each window the longest passage that one of its neighbours shares."""
-    keys, ids = (rows.column(n).to_numpy(zero_copy_only=False) for n in ("min_hash", "doc_id"))
-    before, after, other = (rows.column(n).to_numpy(zero_copy_only=False).copy() for n in ("before", "after", "other_id"))
-    packed = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(len(keys), PAIRS)
-    sketches = np.stack([packed >> 4, packed & 15], axis=2).reshape(len(keys), 2 * PAIRS)
-    for step in range(1, NEIGHBOURS + 1):
-        a = np.flatnonzero((keys[step:] == keys[:-step]) & (ids[step:] != ids[:-step]))
-        b = a + step
-        left, right = _shared(sketches[a], sketches[b])
-        for own, partner in ((a, b), (b, a)):
-            longer = left + right > before[own] + after[own]
-            at = own[longer]
-            before[at], after[at], other[at] = left[longer], right[longer], ids[partner[longer]]
-    names = rows.schema.names
-    new = {"before": pa.array(before), "after": pa.array(after), "other_id": pa.array(other)}
-    return pa.record_batch([new.get(n, rows.column(n)) for n in names], names)
+                sketches = _sketches(words, places, starts[texts_of], starts[texts_of + 1])
+                key = (ranked[nodes] + np.uint64(function)).view(np.int64)
+                yield _Windows.new(key, ids[texts_of + first], (places - starts[texts_of]).astype(np.int32), sketches)
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare windows that share a min-hash; rows come sorted by it.
+def _codes(sketch: np.ndarray) -> np.ndarray:
+    packed = sketch[:, :-1]
+    return np.stack([packed >> shift & 3 for shift in (0, 2, 4, 6)], axis=2).reshape(len(packed), 2 * SIDE)
+
+
+def _sums(codes: np.ndarray, moved: int = 0) -> np.ndarray:
+    """Running sums of hashed words and places, as if every word stood ``moved`` places on."""
+    sums = np.zeros((len(codes), 2 * SIDE + 1), np.uint64)
+    np.cumsum(_CODES[np.arange(2 * SIDE) + 1 + moved, codes], axis=1, out=sums[:, 1:])
+    return sums
+
+
+def _interval_keys(codes: np.ndarray, base: np.ndarray, starts: range, length: int) -> np.ndarray:
+    """Hashes of the intervals of so many words from each of ``starts``, one row per start."""
+    first = np.array(starts)
+    keys = np.empty((len(first), len(codes)), np.uint64)
+    for at in range(0, len(codes), TOGETHER):
+        sums = _sums(codes[at : at + TOGETHER])
+        keys[:, at : at + TOGETHER] = (sums[:, first + length] - sums[:, first]).T + base[at : at + TOGETHER]
+    return keys
+
+
+def _partners(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row another with its key but not its id (or itself), and which rows are the first with their key."""
+    order = np.lexsort((ids, keys)) if np.any(ids[1:] < ids[:-1]) else np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    starts = np.flatnonzero(new)
+    sizes = np.diff(np.append(starts, len(keys)))
+    first, last = np.repeat(order[starts], sizes), np.repeat(order[starts + sizes - 1], sizes)
+    partner, leads = np.arange(len(keys)), np.zeros(len(keys), bool)
+    partner[order] = np.where(ids[first] != ids[order], first, np.where(ids[last] != ids[order], last, order))
+    leads[order[starts]] = True
+    return partner, leads
+
 
-    ``settled`` rows have found a partner and leave the search; the first window of
-    each group stays in it, for the windows of other parts.
+def _reach(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Equal words from the shingle outward; those past one edit as well; and the words of ``a`` that these span."""
+    leading = lambda same: np.where(same.all(axis=1), same.shape[1], same.argmin(axis=1))
+    exact = leading(a == b)
+    equal, span = exact.copy(), exact.copy()
+    steps = exact[:, None] + np.arange(SIDE)
+    for skip_a, skip_b in ((1, 1), (1, 0), (0, 1)):
+        at_a, at_b = steps + skip_a, steps + skip_b
+        within = np.maximum(at_a, at_b) < SIDE
+        same = within & (np.take_along_axis(a, np.minimum(at_a, SIDE - 1), 1) == np.take_along_axis(b, np.minimum(at_b, SIDE - 1), 1))
+        past = leading(same)
+        better = (past >= WORDS_PAST_EDIT) & (exact + past > equal)
+        equal, span = np.where(better, exact + past, equal), np.where(better, exact + past + skip_a, span)
+    return exact, equal, span
+
+
+def _note(rows: _Windows, codes: np.ndarray, own: np.ndarray, partner: np.ndarray) -> None:
+    """Keep the passage that windows share with their partners, if it is long enough and longer than what they have."""
+    for at in range(0, len(own), TOGETHER):
+        _note_some(rows, codes, own[at : at + TOGETHER], partner[at : at + TOGETHER])
+
+
+def _note_some(rows: _Windows, codes: np.ndarray, own: np.ndarray, partner: np.ndarray) -> None:
+    a, b = codes[own], codes[partner]
+    after, after_all, after_span = _reach(a[:, SIDE:], b[:, SIDE:])
+    before, before_all, before_span = _reach(a[:, SIDE - 1 :: -1], b[:, SIDE - 1 :: -1])
+    forward = after_all + before >= after + before_all
+    equal = np.where(forward, after_all + before, after + before_all) + SHINGLE_WORDS
+    edited = equal > after + before + SHINGLE_WORDS
+    left, right = np.where(forward, before, before_span), np.where(forward, after_span, after)
+    left, right = np.minimum(left, rows.center[own]), np.minimum(right, rows.sketch[own, -1]) + SHINGLE_WORDS
+    enough = (equal >= np.where(edited, LEAST_WORDS - 1, INTERVAL + SHINGLE_WORDS)) & (left + right > rows.before[own] + rows.after[own])
+    enough = np.flatnonzero(enough)
+    enough = enough[np.argsort((left + right)[enough], kind="stable")]  # of several for one window the longest comes last
+    at = own[enough]
+    rows.before[at], rows.after[at], rows.other[at] = left[enough], right[enough], rows.id[partner[enough]]
+
+
+def _keys_but_one_word(codes: np.ndarray, base: np.ndarray, start: int) -> Iterator[np.ndarray]:
+    """Hashes of the interval from ``start``: whole, then with each word left out and those past it moved closer."""
+    still, closer, later = _sums(codes), _sums(codes, -1), _sums(codes, 1)
+    end = start + EDIT_INTERVAL
+    yield base + still[:, end] - still[:, start]
+    for gap in range(SIDE, end + 1):
+        yield base + still[:, gap] - still[:, start] + closer[:, end + 1] - closer[:, gap + 1]
+    for gap in range(start - 1, SIDE):
+        yield base + later[:, gap] - later[:, start - 1] + still[:, end] - still[:, gap + 1]
+
+
+def _edited(rows: _Windows, codes: np.ndarray, base: np.ndarray) -> None:
+    """Match windows whose words are equal but for one that is changed, put in or left out."""
+    n = len(codes)
+    turns = np.uint64(n * EDIT_INTERVAL // KEYS_AT_ONCE + 1)
+    for start in [*range(SIDE - EDIT_INTERVAL - EDIT_STEP + 1, SIDE, EDIT_STEP), SIDE]:
+        for turn in range(int(turns)):
+            found = [(np.flatnonzero(k % turns == turn), k) for k in _keys_but_one_word(codes, base, start)]
+            own, keys = np.concatenate([at for at, _ in found]), np.concatenate([k[at] for at, k in found])
+            partner = own[_partners(keys, rows.id[own])[0]]
+            met = np.unique((own * n + partner)[rows.id[own] != rows.id[partner]])
+            _note(rows, codes, met // n, met % n)
+
+
+def _match(rows: _Windows, edits: bool) -> np.ndarray:
+    """Note with each window what it shares with others; returns which may leave, as others stand for them.
+
+    Rows come in order of min-hash and document.
     """
-    tail, last_key = None, None
+    settled = np.zeros(len(rows.key), bool)
+    starts = np.flatnonzero(np.append(True, rows.key[1:] != rows.key[:-1]))
+    ends = np.append(starts[1:], len(rows.key))
+    shared = np.flatnonzero(np.repeat(rows.id[starts] != rows.id[ends - 1], ends - starts))
+    if not len(shared):
+        return settled
+    some = rows.take(shared)
+    codes, base = _codes(some.sketch), mix(some.key.view(np.uint64))
+    leads = np.zeros(len(shared), bool)
+    for keys in _interval_keys(codes, base, range(1, SIDE + 1, STEP), INTERVAL):
+        partner, first = _partners(keys, some.id)
+        leads |= first
+        own = np.flatnonzero(partner != np.arange(len(partner)))
+        _note(some, codes, own, partner[own])
+    if edits:
+        hopeful = np.zeros(len(shared), bool)
+        alone = some.before + some.after == 0
+        for keys in _interval_keys(codes, base, range(SIDE - SEED, SIDE + STEP, STEP), SEED):
+            partner, _ = _partners(keys, some.id)
+            wanted = np.isin(keys, keys[alone & (partner != np.arange(len(partner)))])
+            hopeful |= wanted & (alone | leads)
+        at = np.flatnonzero(hopeful)
+        if len(at):
+            near = some.take(at)
+            _edited(near, codes[at], base[at])
+            some.before[at], some.after[at], some.other[at] = near.before, near.after, near.other
+    for name in ("before", "after", "other"):
+        column = getattr(rows, name).copy()
+        column[shared] = getattr(some, name)
+        setattr(rows, name, column)
+    settled[shared] = (some.before + some.after > 0) & ~leads
+    return settled
+
+
+def _found_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows of the texts; of copies within a stretch of the table, one stands for all in what follows."""
+    held, n = [], 0
+
+    def matched() -> pa.RecordBatch:
+        rows = _Windows.joined(held)
+        rows = rows.take(np.lexsort((rows.id, rows.key)))
+        return rows.batch(_match(rows, edits=False))
+
+    for windows in _windows(batches):
+        held.append(windows)
+        n += len(windows.key)
+        if n >= TOGETHER:
+            yield matched()
+            held, n = [], 0
+    if n:
+        yield matched()
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Match all windows with the same min-hash; rows come in order of min-hash and document."""
+    held, n, limit = [], 0, TOGETHER
     for batch in batches:
         live = batch.filter(pc.invert(batch.column("settled")))
         if live.num_rows < batch.num_rows:
-            yield batch.filter(batch.column("settled"))
+            yield batch.filter(pc.and_(batch.column("settled"), pc.greater(batch.column("after"), 0)))
         if not live.num_rows:
             continue
-        rows = _compared(live if tail is None else pa.concat_batches([tail, live]))
-        cut = max(rows.num_rows - NEIGHBOURS, 0)
-        tail = rows.slice(cut)
+        held.append(_Windows.read(live))
+        n += live.num_rows
+        if n < limit:
+            continue
+        rows = _Windows.joined(held)
+        cut = int(np.searchsorted(rows.key, rows.key[-1]))
         if cut:
-            out, last_key = _settle(rows.slice(0, cut), last_key)
-            yield out
-    if tail is not None:
-        yield _settle(tail, last_key)[0]
+            yield _passages(rows.take(slice(0, cut)))
+            rows = rows.take(slice(cut, None))
+        else:  # one min-hash fills the memory: let copies leave, and wait for as many again
+            settled = _match(rows, edits=False)
+            yield rows.take(settled).batch(np.ones(int(settled.sum()), bool))
+            rows = rows.take(~settled)
+        held, n = [rows], len(rows.key)
+        limit = max(TOGETHER, 2 * n)
+    if n:
+        yield _passages(_Windows.joined(held))
 
 
-def _settle(rows: pa.RecordBatch, last_key: int | None) -> tuple[pa.RecordBatch, int]:
-    keys = rows.column("min_hash").to_numpy()
-    leads = np.ones(len(keys), dtype=bool)
-    leads[1:] = keys[1:] != keys[:-1]
-    leads[0] = keys[0] != last_key
-    found = rows.column("before").to_numpy() + rows.column("after").to_numpy() > 0
-    return rows.set_column(rows.schema.get_field_index("settled"), "settled", pa.array(found & ~leads)), int(keys[-1])
+def _passages(rows: _Windows) -> pa.RecordBatch:
+    _match(rows, edits=True)
+    found = rows.take(rows.after > 0)
+    return found.batch(np.ones(len(found.key), bool))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -205,18 +361,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Words are counted from 0, leaving out those of punctuation alone; the end is
     exclusive, and each passage names one other document that has some of it.
-    A passage has at least fifty words; one word in it may differ
-    for every fifty.  ``docs`` has ``doc_id`` and ``text``; other columns are
+    Every passage of fifty words or more that two documents hold word for word is found,
+    and some from 46 words on.  One word for every fifty may be changed, put in or left
+    out, which keeps the similarity of the five-word shingles at 0.8 or more; such passages
+    are found unless the edits hit the min-hashes of all functions.  ``docs`` has ``doc_id`` and ``text``; other columns are
     ignored.  Null, empty and short texts have no passage.  Rows that repeat a
     ``doc_id`` are one document, and so are those without.
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.col("text").cast("string"))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
-    own = texts.mapInArrow(_windows, _SCHEMA).repartition("min_hash", part).sortWithinPartitions("min_hash", part, "sketch")
     route = F.when(F.col("settled"), F.xxhash64("doc_id", "center")).otherwise(F.col("min_hash"))
-    slim = own.mapInArrow(_meet, _SCHEMA).withColumn("sketch", F.when(~F.col("settled"), F.col("sketch")))
-    met = slim.repartition(route).sortWithinPartitions("min_hash", F.substring("sketch", PAIRS // 2 + 1, PAIRS // 2)).mapInArrow(_meet, _SCHEMA)
-    found = met.where("before + after > 0").select(
+    own = texts.mapInArrow(_found_nearby, _SCHEMA).withColumn("sketch", F.when(~F.col("settled"), F.col("sketch")))
+    met = own.repartition(route).sortWithinPartitions("min_hash", "doc_id").mapInArrow(_meet, _SCHEMA)
+    found = met.select(
         "doc_id", F.greatest(F.lit(0), F.col("center") - F.col("before")).alias("first_word"), (F.col("center") + F.col("after")).alias("end_word"), "other_id"
     )
     in_order = Window.partitionBy("doc_id").orderBy("first_word", "end_word", "other_id")

@@ -132,6 +132,45 @@ def test_passages_are_found_where_texts_share_them(spark, texts):
     assert found == {i for holders in runs.values() if len(holders) > 1 for i in holders}
 
 
+def holders_of(passages, rng):
+    """Two documents for each passage, which is the middle of both."""
+    rows = []
+    for i, (one, other) in enumerate(passages):
+        rows += [(2 * i, " ".join([*words(rng, 40), *one, *words(rng, 40)])), (2 * i + 1, " ".join([*words(rng, 25), *other, *words(rng, 60)]))]
+    return rows
+
+
+def test_passages_around_a_common_phrase_are_all_found(spark):
+    rng = random.Random(21)
+    phrase = words(rng, 9)
+    passages = [[*words(rng, 22), *phrase, *words(rng, 22)] for _ in range(400)]
+    found = repeated_passages(spark.createDataFrame(holders_of([(p, p) for p in passages], rng), DOCS)).collect()
+    assert {r["doc_id"] for r in found} == set(range(800))
+    assert all(r["other_id"] == r["doc_id"] ^ 1 for r in found)
+
+
+@pytest.mark.parametrize("edit", ["put in", "left out", "changed"])
+def test_passages_with_an_edit_are_found(spark, edit):
+    rng = random.Random(22)
+    passages = []
+    for _ in range(100):
+        whole = words(rng, 80)
+        passages.append((whole, [*whole[:40], *([] if edit == "left out" else ["edited"]), *whole[40 if edit == "put in" else 41 :]]))
+    found = repeated_passages(spark.createDataFrame(holders_of(passages, rng), DOCS)).collect()
+    assert {r["doc_id"] for r in found} == set(range(200))
+
+
+def test_a_passage_reaches_from_its_first_word_to_its_last(spark):
+    rng = random.Random(23)
+    passage = words(rng, 300)
+    rows = spark.createDataFrame([*holders_of([(passage, passage)], rng), *ODD], DOCS)
+    found = {r["doc_id"]: (r["first_word"], r["end_word"]) for r in repeated_passages(rows).collect()}
+    assert set(found) == {0, 1}
+    for doc_id, first in ((0, 40), (1, 25)):
+        assert abs(found[doc_id][0] - first) <= 4 and abs(found[doc_id][1] - first - 300) <= 4
+    assert repeated_passages(rows.limit(0)).count() == 0
+
+
 QUESTION = "What is the speed if Anna drives 30 miles in 2 hours and then Anna rests for 15 minutes before she drives on?"
 
 
