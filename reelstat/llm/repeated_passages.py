@@ -277,12 +277,13 @@ def _match(rows: _Windows, edits: bool) -> np.ndarray:
         return settled
     some = rows.take(shared)
     codes, base = _codes(some.sketch), mix(some.key.view(np.uint64))
-    leads = np.zeros(len(shared), bool)
+    leads, compared = np.zeros(len(shared), bool), np.arange(len(shared))
     for keys in _interval_keys(codes, base, range(1, SIDE + 1, STEP), INTERVAL):
         partner, first = _partners(keys, some.id)
         leads |= first
-        own = np.flatnonzero(partner != np.arange(len(partner)))
+        own = np.flatnonzero((partner != np.arange(len(partner))) & (partner != compared))
         _note(some, codes, own, partner[own])
+        compared[own] = partner[own]
     if edits:
         hopeful = np.zeros(len(shared), bool)
         alone = some.before + some.after == 0
