@@ -210,7 +210,7 @@ def test_files_to_gold_rerun_gives_the_same_output(spark):
 
 @pytest.mark.parametrize("moved_to", [2018, 2020])
 def test_merge_finishes_a_write_that_was_interrupted(spark, monkeypatch, moved_to):
-    """The live write fails after it has cleared the table; the retry must not lose earlier rows."""
+    """The live write fails after it has cleared the years it replaces; the retry must not lose earlier rows."""
     from reelstat.plans import upsert
 
     def at(year):
@@ -222,12 +222,15 @@ def test_merge_finishes_a_write_that_was_interrupted(spark, monkeypatch, moved_t
     merge = lambda rows, name: upsert_batch(spark, spark.createDataFrame(rows, RATINGS_SCHEMA), f"{root}/silver", f"{root}/rejected", f"{root}/{name}")
     merge(first, "a")
 
-    def interrupted(df, path, column="rating_year"):
-        df.limit(0).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    clear = upsert.empty_partitions
+
+    def interrupted(spark, path, schema, column, emptied):
+        clear(spark, path, schema, column, [2017, moved_to])
+        assert {r.user_id for r in read_silver(spark, path).collect()}.isdisjoint({1} | ({2} if moved_to == 2018 else set()))
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched:
-        patched.setattr(upsert, "write_partitioned", interrupted)
+        patched.setattr(upsert, "empty_partitions", interrupted)
         with pytest.raises(RuntimeError):
             merge(second, "b")
     merge(second, "b")
