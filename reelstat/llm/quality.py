@@ -196,10 +196,11 @@ def score_documents(docs: DataFrame, model: TextModel, host: str = "source", pat
     are a site of their own.  Rows are judged one by one, repeated or not.
     """
     docs = docs.drop("reject_probability")
-    scored = docs.withColumn("text_log_odds", text_log_odds(model)(F.col("text").cast("string")))
-    sites = site_posteriors(scored, host, path)
-    met = scored.join(sites, F.col(host).eqNullSafe(F.col("_host")) & F.col(path).eqNullSafe(F.col("_path")))
-    return met.select(*docs.columns, (1 / (1 + F.exp(-F.col("text_log_odds") - F.col("site_shift")))).alias("reject_probability"))
+    odds = text_log_odds(model)(F.col("text").cast("string"))
+    scored = docs.select(F.struct(*docs.columns).alias("row"), F.col(host).alias("host"), F.col(path).alias("path"), odds.alias("text_log_odds"))
+    sites = site_posteriors(scored, "host", "path")
+    met = scored.join(sites, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")))
+    return met.select("row.*", (1 / (1 + F.exp(-F.col("text_log_odds") - F.col("site_shift")))).alias("reject_probability"))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, most: float = 0.5) -> DataFrame:

@@ -123,9 +123,8 @@ def _take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 lines = [x for x in lines if not (_long_enough(key := line_key(x)) and int.from_bytes(xxhash.xxh3_128_digest(key)[:8], "little", signed=True) in drop)]
             kept.append(b"\n".join(lines).decode())
             n_dropped.append(n_lines[-1] - len(lines))
-        names = [n for n in batch.schema.names if n not in ("text", "_gone")]
         added = [pa.array(kept, pa.string()), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())]
-        yield pa.record_batch([*(batch.column(n) for n in names), *added], [*names, "text", "n_lines", "n_dropped"])
+        yield pa.record_batch([batch.column("row"), *added], ["row", "text", "n_lines", "n_dropped"])
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -142,7 +141,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_lines", "n_dropped").withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
     lines = docs.select("doc_id", "text").mapInArrow(_line_hashes, "doc_id long, line long, fingerprint int").checkpoint()
     gone = lines_to_drop(lines).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_gone"))
-    met = docs.join(gone, F.coalesce("doc_id", F.lit(_NO_ID)) == gone["_id"], "left").drop("_id")
-    kept = [f for f in docs.schema.fields if f.name != "text"]
-    schema = T.StructType([*kept, *(T.StructField(n, k) for n, k in (("text", T.StringType()), ("n_lines", T.LongType()), ("n_dropped", T.LongType())))])
-    return met.mapInArrow(_take_out, schema).select(*docs.columns, "n_lines", "n_dropped")
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
+    met = rows.join(gone, F.coalesce("row.doc_id", F.lit(_NO_ID)) == gone["_id"], "left").drop("_id")
+    added = [T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())]
+    kept = met.mapInArrow(_take_out, T.StructType([rows.schema["row"], *added]))
+    own = [F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return kept.select(*own, "n_lines", "n_dropped")
