@@ -74,3 +74,8 @@ def test_core_matches_peeling_by_hand(spark, small_dir, k):
     else:
         found = audiences.core_ratings(spark.createDataFrame(sorted(clean), "user_id long, movie_id long, rating double"), k)
     assert {tuple(r) for r in found.collect()} == {(*r, users[r[0]], movies[r[1]]) for r in left}
+
+
+def test_features_read_the_feed_once_for_rows_and_once_per_total(spark, small_dir):
+    plan = jobs.rating_features(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 3
