@@ -1,4 +1,4 @@
-"""Gradient-boosted trees over plain numeric columns, fitted to a bounded sample."""
+"""Gradient-boosted trees over plain numeric columns, fitted to every labelled row."""
 
 from __future__ import annotations
 
@@ -10,14 +10,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled rows that the trees are fitted to, at most.
-TRAINING_ROWS = 20_000
 TREES, DEPTH = 10, 3
 
 
 @dataclass
 class BoostedTrees:
-    """``model`` is None where the sample held one class only; ``threshold`` keeps the asked share of positive rows."""
+    """``model`` is None where the rows held one class only; ``threshold`` keeps the asked share of positive rows."""
 
     features: list[str]
     model: GBTClassificationModel | None
@@ -36,14 +34,19 @@ def _assembled(df: DataFrame, features: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=[f"_in_{f}" for f in features], outputCol="features").transform(filled)
 
 
-def fit_trees(labelled: DataFrame, features: list[str], label: str, order: str, recall: float = 0.95, limit: int = TRAINING_ROWS) -> BoostedTrees:
-    """Fit to at most ``limit`` rows, those whose ``order`` hashes lowest; a fifth of them sets the threshold."""
-    rows = labelled.select(*features, F.col(label).cast("double").alias("label"), F.xxhash64(order).alias("_place")).orderBy("_place", *features, "label").limit(limit).checkpoint()
-    apart = F.pmod("_place", F.lit(5)) == 0
-    if rows.where(~apart).select("label").distinct().count() < 2:
+def fit_trees(labelled: DataFrame, features: list[str], label: str, order: str, recall: float = 0.95) -> BoostedTrees:
+    """Fit to all rows but a fifth, chosen by the hash of ``order``, which sets the threshold.
+
+    Rows that are equal in all features and the label are one row with a weight, so the
+    trees see a table that grows with the variety of the rows, not with their number.
+    """
+    apart = F.pmod(F.xxhash64(order), F.lit(5)) == 0
+    rows = labelled.select(*features, F.col(label).cast("double").alias("label"), apart.alias("_apart"))
+    rows = rows.groupBy(*features, "label", "_apart").agg(F.count("*").alias("_rows")).checkpoint()
+    if rows.where("NOT _apart").select("label").distinct().count() < 2:
         return BoostedTrees(features, None, 1.0)
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(_assembled(rows.where(~apart), features))
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, weightCol="_rows").fit(_assembled(rows.where("NOT _apart"), features))
     trees = BoostedTrees(features, model, 0.5)
-    found = trees.score(rows.where(apart & (F.col("label") == 1)), "score").agg(F.percentile("score", F.lit(1 - recall))).first()[0]
+    found = trees.score(rows.where("_apart AND label = 1"), "score").agg(F.percentile("score", F.lit(1 - recall), F.col("_rows"))).first()[0]
     trees.threshold = 0.5 if found is None else found
     return trees
