@@ -1,11 +1,12 @@
 """Erasing inactive users and emptying years leaves the files of all other years as they are."""
 
 import datetime as dt
+import time
 
-from reelstat.config import MOVIES_SCHEMA, RATINGS_SCHEMA
+from reelstat.config import MOVIES_SCHEMA, RATINGS_SCHEMA, SILVER_SCHEMA
 from reelstat.plans.retention import purge_inactive_users
 from reelstat.plans.silver import bronze_to_silver
-from reelstat.plans.upsert import upsert_batch
+from reelstat.plans.upsert import empty_partitions, upsert_batch
 from reelstat.session import new_work_dir
 from reelstat.sources.parquet_io import read_silver
 
@@ -35,6 +36,21 @@ def test_a_merge_that_empties_a_year_keeps_the_files_of_others(spark):
     assert {(r.user_id, r.rating) for r in read_silver(spark, f"{root}/silver").collect()} == {(1, 5.0), (2, 3.0), (3, 3.0), (4, 2.5)}
 
 
+def test_many_years_are_emptied_at_once(spark):
+    path = f"{new_work_dir(spark, 'test-many')}/it's 100% silver"
+    rows = [(n, 1, 4.0, at(2000) + n * 31_557_600, AFTER) for n in range(300)] + [(300, 1, 4.0, None, AFTER)]
+    bronze_to_silver(spark, spark.createDataFrame(rows, RATINGS_SCHEMA), path)
+    before = files(spark, path)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    begun = time.monotonic()
+    try:
+        empty_partitions(spark, path, SILVER_SCHEMA, "rating_year", [None, *range(2001, 2299)])
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert time.monotonic() - begun < 30
+    assert files(spark, path) == {year: before[year] for year in (2000, 2299)}
+
+
 def test_only_users_without_any_later_row_are_erased(spark):
     rows = [
         (1, 1, 4.0, at(2010), BEFORE),
