@@ -18,6 +18,11 @@ def in_milliseconds(rated_at: Column) -> Column:
     return F.coalesce(rated_at >= LEAST_MILLISECONDS, F.lit(False))
 
 
+def has_true_time() -> Column:
+    """True for a row rated between 1970 and its arrival; false or null for others."""
+    return (F.col("rated_at") >= 0) & (F.col("rated_at") <= F.unix_seconds("ingested_at"))
+
+
 def with_true_times(ratings: DataFrame) -> DataFrame:
     """``ratings`` with every ``rated_at`` in seconds, milliseconds rounded down."""
     return ratings.withColumn("rated_at", F.when(in_milliseconds(F.col("rated_at")), F.expr("rated_at div 1000")).otherwise(F.col("rated_at")))

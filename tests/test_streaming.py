@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from reelstat.config import MOVIES_SCHEMA, RATINGS_SCHEMA
 from reelstat.operators.cleaning import clean_ratings
 from reelstat.operators.ranking import RankingRules, top_rated
@@ -60,6 +62,24 @@ def test_a_batch_adds_to_silver_and_may_run_again(spark):
     assert tuple(winner_counts(spark, paths).first()) == (4, 3)
 
 
+def test_mistaken_times_share_a_partition(spark):
+    # Made-up ratings: two true years, no time, before 1970, and twenty far-off years from milliseconds.
+    times = [0, 40_000_000, None, -40_000_000, *(10**12 + i * 40_000_000_000 for i in range(20))]
+    rows = [(i, 1, 4.0, at, T0) for i, at in enumerate(times)]
+    root = new_work_dir(spark, "test-far-years")
+    paths = SilverPaths(f"{root}/job")
+    spark.createDataFrame(rows, RATINGS_SCHEMA).write.parquet(f"{root}/landing")
+    start_silver_stream(spark.readStream.schema(RATINGS_SCHEMA).parquet(f"{root}/landing"), paths).awaitTermination()
+    folders = {f.split("/")[-2] for f in spark.read.parquet(paths.silver).inputFiles()}
+    assert folders == {"rating_year=1970", "rating_year=1971", "rating_year=__HIVE_DEFAULT_PARTITION__"}
+    days = F.unix_date("rating_date").alias("rating_date")  # Python has no dates after 9999
+    found, want = (
+        df.withColumn("rating_date", days).collect() for df in (read_stream_silver(spark, paths), clean_ratings(spark.createDataFrame(rows, RATINGS_SCHEMA)))
+    )
+    assert sorted(found) == sorted(want)
+    assert len({r["rating_year"] for r in found}) == 24
+
+
 def test_ratings_csv_reader(spark, tmp_path):
     # Made-up upload with a header, spaces, an unreadable rating and an extra field.
     path = tmp_path / "ratings.csv"
