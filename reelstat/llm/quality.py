@@ -141,7 +141,11 @@ def train(docs: DataFrame, rejected: DataFrame, limit: int = TRAINING_DOCUMENTS)
 
 
 def text_log_odds(model: TextModel) -> Column:
-    """Column function: log odds that a document is to be rejected, by its text alone."""
+    """Column function: log odds that a document is to be rejected, by its text alone.
+
+    It is declared nondeterministic so that Spark reads each text once where the odds are
+    both filtered on and returned, instead of repeating the call.
+    """
 
     @F.pandas_udf(T.DoubleType())
     def log_odds(text: pd.Series) -> pd.Series:
@@ -149,7 +153,7 @@ def text_log_odds(model: TextModel) -> Column:
         found = [model.log_odds(*hashed_words(run, words)) for _, run in in_slices(text.tolist())]
         return pd.Series(np.concatenate(found) if found else [], dtype="float64")
 
-    return log_odds
+    return log_odds.asNondeterministic()
 
 
 def _log_odds(p: Column) -> Column:

@@ -321,3 +321,10 @@ def test_classifier_learns_words_and_sites(spark):
     scores = {r["doc_id"]: r["reject_probability"] for r in quality.keep_good_documents(docs.unionByName(odd), labels, most=1.0).collect()}
     assert len(scores) == 400 + len(ODD) and max(scores[i] for i in (900, 901, 902)) < 0.5  # no word speaks against them
     assert quality.keep_good_documents(docs, labels.limit(0)).count() == 400 and quality.keep_good_documents(docs.limit(0), labels).count() == 0
+
+
+def test_classifier_reads_each_text_once(spark):
+    docs = spark.createDataFrame([(i, "some words", "host", "p") for i in range(8)], f"{DOCS}, source string, lang string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(8)], "doc_id long, quality int, toxic int")
+    plan = quality.keep_good_documents(docs, labels)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
