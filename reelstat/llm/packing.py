@@ -25,10 +25,10 @@ SEQUENCE_TOKENS = 2048
 #: Pieces of one length are numbered in so many parts.
 PARTS = 256
 #: Runs of text between spaces whose token ids a Python worker remembers.
-REMEMBERED_RUNS = 1_000_000
+REMEMBERED_RUNS = 500_000
 RUNS_AT_ONCE = 1_000
 #: Characters whose new runs are tokenised together.
-CHARS_AT_ONCE = 3_000_000
+CHARS_AT_ONCE = 500_000
 
 
 class TokenIds(dict):

@@ -328,3 +328,10 @@ def test_classifier_reads_each_text_once(spark):
     labels = spark.createDataFrame([(i, i % 2, 0) for i in range(8)], "doc_id long, quality int, toxic int")
     plan = quality.keep_good_documents(docs, labels)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_remembered_token_ids_stay_few():
+    known = packing.TokenIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for first in range(0, 600_000, 50_000):
+        known.learn(str(n) for n in range(first, first + 50_000))
+        assert str(first) in known and len(known) <= 550_001
