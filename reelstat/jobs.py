@@ -444,5 +444,5 @@ def recommend_movies_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Ten unrated catalogue movies per user, by the fitted movie preference score."""
     from reelstat.operators.preferences import fit_biases, recommend_unseen
 
-    linked = _linked(spark, folder)
-    return recommend_unseen(linked, _movies(spark, folder), fit_biases(linked), 10)
+    model = fit_biases(_linked(spark, folder))
+    return recommend_unseen(model.ratings, _movies(spark, folder), model, 10)

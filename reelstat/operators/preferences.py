@@ -26,9 +26,12 @@ from reelstat.operators.ranking import top_n_per_group
 
 @dataclass
 class BiasModel:
+    """Fitted biases, and the training rows as stored for the fit, to be read again at no further cost."""
+
     mean: Column
     user_bias: DataFrame
     movie_bias: DataFrame
+    ratings: DataFrame
 
 
 def fit_biases(train: DataFrame, user_reg: float = 5.0, movie_reg: float = 10.0, rounds: int = 3) -> BiasModel:
@@ -36,12 +39,11 @@ def fit_biases(train: DataFrame, user_reg: float = 5.0, movie_reg: float = 10.0,
     # Every round reads the training rows; materialise their narrow projection once.
     rows = train.select("user_id", "movie_id", "rating").checkpoint()
     mean = rows.select(F.avg("rating")).scalar()
-    user_bias = rows.select("user_id").distinct().withColumn("b_u", F.lit(0.0))
-    movie_bias = None
+    # Users begin without a bias, so the first round has none to join.
+    with_user_bias = rows.where(F.col("user_id").isNotNull()).withColumn("b_u", F.lit(0.0))
     for _ in range(rounds):
         movie_bias = (
-            rows.join(user_bias, "user_id")
-            .groupBy("movie_id")
+            with_user_bias.groupBy("movie_id")
             .agg((F.sum(F.col("rating") - mean - F.col("b_u")) / (F.count(F.lit(1)) + movie_reg)).alias("b_i"))
             .checkpoint()
         )
@@ -51,7 +53,8 @@ def fit_biases(train: DataFrame, user_reg: float = 5.0, movie_reg: float = 10.0,
             .agg((F.sum(F.col("rating") - mean - F.col("b_i")) / (F.count(F.lit(1)) + user_reg)).alias("b_u"))
             .checkpoint()
         )
-    return BiasModel(mean=mean, user_bias=user_bias, movie_bias=movie_bias)
+        with_user_bias = rows.join(user_bias, "user_id")
+    return BiasModel(mean=mean, user_bias=user_bias, movie_bias=movie_bias, ratings=rows)
 
 
 def with_baseline(pairs: DataFrame, model: BiasModel) -> DataFrame:
@@ -137,28 +140,27 @@ def recommend_unseen(rated: DataFrame, movies: DataFrame, model: BiasModel, k: i
     scored = catalogue.withColumn("score", F.coalesce(F.col("b_i"), F.lit(0.0)))
     ranked = global_positions(scored, [F.col("score").desc(), F.col("movie_id").asc()])
     n_movies = ranked.select(F.max("position")).scalar()
-    seen = rated.select("user_id", "movie_id").distinct().join(ranked.select("movie_id", "position"), "movie_id")
+    seen = rated.select("user_id", "movie_id").join(ranked.select("movie_id", "position"), "movie_id")
     # A user with n rated movies has their k-th unrated position at or before k + n,
-    # so rated positions past that bound can never matter and are dropped here.
+    # so rated positions past that bound can never matter and are dropped here.  Rows that
+    # repeat a movie only raise the bound; they go after it has left few rows.
     counts = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     per_user = (
         rated.select("user_id").distinct()
         .join(counts, "user_id", "left")
         .select("user_id", (F.coalesce(F.col("_n"), F.lit(0)) + k).alias("_bound"))
     )
-    seen_positions = seen.join(per_user, "user_id").where(F.col("position") <= F.col("_bound")).select(
-        "user_id", "position", "_bound"
-    )
+    within = seen.join(per_user, "user_id").where(F.col("position") <= F.col("_bound"))
+    seen_positions = within.select("user_id", "position", "_bound").distinct().checkpoint()
     offsets = F.sequence(F.lit(1).cast("long"), F.lit(k).cast("long"))
     after_seen = seen_positions.select(
         "user_id", "_bound", F.explode(F.transform(offsets, lambda d: F.col("position") + d)).alias("position")
-    )
+    ).where(F.col("position") > k).distinct()
     head = per_user.select("user_id", "_bound", F.explode(offsets).alias("position"))
     candidates = (
         head.unionByName(after_seen)
         .where((F.col("position") <= n_movies) & (F.col("position") <= F.col("_bound")))
         .select("user_id", "position")
-        .distinct()
         .join(seen_positions.select("user_id", "position"), ["user_id", "position"], "left_anti")
     )
     top = top_n_per_group(candidates, ["user_id"], [F.col("position").asc()], k, "rec_rank")

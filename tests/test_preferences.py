@@ -45,6 +45,22 @@ def test_recommendations_equal_brute_force(spark):
         assert [m for _, m in sorted(got[u])] == want
 
 
+def test_recommendations_ignore_repeated_rows(spark):
+    t0 = dt.datetime(2020, 1, 1)
+    # Made-up ratings, those of user 1 delivered three times.
+    once = [(u, m, float(1 + (u * m) % 9) / 2, 1000, t0) for u in range(1, 4) for m in range(1, 21) if (u + m) % 3]
+    movies = spark.createDataFrame([(m, f"M{m}", "Drama") for m in range(1, 26)], MOVIES_SCHEMA)
+    ratings, repeated = [spark.createDataFrame(rows, RATINGS_SCHEMA) for rows in (once, once + [r for r in once if r[0] == 1] * 2)]
+    model = P.fit_biases(ratings)
+    want, got = [sorted(map(tuple, P.recommend_unseen(rated, movies, model, 5).collect())) for rated in (ratings, repeated)]
+    assert len(want) == 15 and got == want
+
+
+def test_recommending_does_not_clean_the_feed_again(spark):
+    found = jobs.recommend_movies_per_user(spark, os.path.join(data_root(), "sf0.001"))
+    assert not [name for name in found.inputFiles() if "/ratings.parquet" in name]
+
+
 def test_factor_step_keeps_predictions_in_range(spark):
     folder = os.path.join(data_root(), "sf0.001")
     linked = jobs._linked(spark, folder)
